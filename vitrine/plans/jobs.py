@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import gold, joins, silver
+from vitrine.operators import gold, joins, quality, sales, sessions, silver, text
 from vitrine.plans import layers
 from vitrine.plans.tables import LakeTables
 from vitrine.session import apply_settings, run_folder
@@ -130,3 +130,200 @@ def join_transaction_events_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     apply_settings(spark)
     return joins.transaction_events(read_source(spark, sf_dir, "shop_transactions"),
                                     read_source(spark, sf_dir, "shop_click_events"))
+
+
+# --------------------------------------------------------------------------
+# data quality
+# --------------------------------------------------------------------------
+
+def _src(spark: SparkSession, sf_dir: str, *names: str):
+    apply_settings(spark)
+    frames = [read_source(spark, sf_dir, n) for n in names]
+    return frames[0] if len(frames) == 1 else frames
+
+
+def transaction_dedupe_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Booking lines without re-delivered copies, committed as a table and read back."""
+    lake = _lake(spark, "transaction-dedupe")
+    lake.write(quality.transaction_dedupe(_src(spark, sf_dir, "shop_transactions")), "clean/transaction")
+    return lake.read("clean/transaction")
+
+
+def click_event_dedupe_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per click event id, the first delivery."""
+    return quality.click_event_dedupe(_src(spark, sf_dir, "shop_click_events"))
+
+
+def customer_duplicate_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.customer_duplicate_report(_src(spark, sf_dir, "shop_customers"))
+
+
+def duplicate_event_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.duplicate_event_report(_src(spark, sf_dir, "shop_click_events"))
+
+
+def orphan_booking_lines_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.orphan_booking_lines(*_src(spark, sf_dir, "shop_transactions", "shop_customers",
+                                              "shop_products"))
+
+
+def booking_total_check_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.booking_total_check(_src(spark, sf_dir, "shop_transactions"))
+
+
+def source_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    names = ("shop_products", "shop_customers", "shop_transactions", "shop_click_events")
+    return quality.source_profile(dict(zip(names, _src(spark, sf_dir, *names))))
+
+
+def products_never_sold_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.products_never_sold(*_src(spark, sf_dir, "shop_products", "shop_transactions"))
+
+
+def sessions_without_events_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.sessions_without_events(*_src(spark, sf_dir, "shop_transactions", "shop_click_events"))
+
+
+# --------------------------------------------------------------------------
+# sales and customers
+# --------------------------------------------------------------------------
+
+def product_monthly_sales_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly product sales, committed split by month folders and read back."""
+    lake = _lake(spark, "product-monthly-sales")
+    lake.write(sales.product_monthly_sales(_src(spark, sf_dir, "shop_transactions")),
+               "gold/product_monthly_sales", partition_by=["month"])
+    return lake.read("gold/product_monthly_sales")
+
+
+def category_season_pivot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.category_season_pivot(*_src(spark, sf_dir, "shop_transactions", "shop_products"))
+
+
+def revenue_cube_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.revenue_cube(*_src(spark, sf_dir, "shop_transactions", "shop_products"))
+
+
+def top_products_per_category_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.top_products_per_category(*_src(spark, sf_dir, "shop_transactions", "shop_products"))
+
+
+def approx_price_quantiles_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.approx_price_quantiles(*_src(spark, sf_dir, "shop_transactions", "shop_products"))
+
+
+def customer_rfm_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.customer_rfm(_src(spark, sf_dir, "shop_transactions"))
+
+
+def customer_cohort_retention_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.customer_cohort_retention(_src(spark, sf_dir, "shop_transactions"))
+
+
+def payment_failure_rate_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.payment_failure_rate(_src(spark, sf_dir, "shop_transactions"))
+
+
+def promo_code_usage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.promo_code_usage(*_src(spark, sf_dir, "shop_transactions", "shop_click_events"))
+
+
+def basket_size_distribution_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.basket_size_distribution(_src(spark, sf_dir, "shop_transactions"))
+
+
+def repeat_purchase_gaps_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.repeat_purchase_gaps(_src(spark, sf_dir, "shop_transactions"))
+
+
+def shipment_geo_grid_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.shipment_geo_grid(_src(spark, sf_dir, "shop_transactions"))
+
+
+def co_purchased_pairs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.co_purchased_pairs(_src(spark, sf_dir, "shop_transactions"))
+
+
+def customer_city_revenue_rollup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.customer_city_revenue_rollup(*_src(spark, sf_dir, "shop_transactions", "shop_customers"))
+
+
+def customer_age_band_spend_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sales.customer_age_band_spend(*_src(spark, sf_dir, "shop_transactions", "shop_customers"))
+
+
+# --------------------------------------------------------------------------
+# click stream
+# --------------------------------------------------------------------------
+
+def event_time_parse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.event_time_parse(_src(spark, sf_dir, "shop_click_events"))
+
+
+def session_funnel_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.session_funnel(_src(spark, sf_dir, "shop_click_events"))
+
+
+def funnel_by_traffic_source_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.funnel_by_traffic_source(_src(spark, sf_dir, "shop_click_events"))
+
+
+def abandoned_cart_sessions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.abandoned_cart_sessions(*_src(spark, sf_dir, "shop_click_events", "shop_transactions"))
+
+
+def session_event_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.session_event_summary(_src(spark, sf_dir, "shop_click_events"))
+
+
+def product_view_to_cart_rate_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.product_view_to_cart_rate(_src(spark, sf_dir, "shop_click_events"))
+
+
+def hourly_event_volume_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.hourly_event_volume(_src(spark, sf_dir, "shop_click_events"))
+
+
+def daily_active_sessions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.daily_active_sessions(_src(spark, sf_dir, "shop_click_events"))
+
+
+def late_event_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.late_event_report(_src(spark, sf_dir, "shop_click_events"))
+
+
+def approx_distinct_sessions_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.approx_distinct_sessions_daily(_src(spark, sf_dir, "shop_click_events"))
+
+
+def event_transition_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.event_transition_counts(_src(spark, sf_dir, "shop_click_events"))
+
+
+def viewed_next_pairs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.viewed_next_pairs(_src(spark, sf_dir, "shop_click_events"))
+
+
+def sessions_from_time_gaps_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return sessions.sessions_from_time_gaps(_src(spark, sf_dir, "shop_click_events"))
+
+
+# --------------------------------------------------------------------------
+# text and search
+# --------------------------------------------------------------------------
+
+def word_count_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Space-token counts over the search text of all click events."""
+    return text.word_count(_src(spark, sf_dir, "shop_click_events"), "search_keywords")
+
+
+def search_term_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return text.search_term_counts(_src(spark, sf_dir, "shop_click_events"))
+
+
+def top_search_terms_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return text.top_search_terms_daily(_src(spark, sf_dir, "shop_click_events"))
+
+
+def approx_heavy_search_terms_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return text.approx_heavy_search_terms(_src(spark, sf_dir, "shop_click_events"))
