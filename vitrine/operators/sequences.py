@@ -80,3 +80,22 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
            .drop("_local", "_salt"))
     final = Window.partitionBy(*group).orderBy(*order)
     return pre.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+
+
+def global_position(df: DataFrame, order: list[Column], out: str = "position", partitions: int | None = None
+                    ) -> DataFrame:
+    """Add a 1-based position in the total order ``order`` without sending all rows to one task.
+
+    Rows are range-partitioned by the order, numbered within each range, and
+    offset by the sizes of the ranges before it (a table of one row per range).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset", F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0))).drop("_size")
+    return (local.join(offsets, "_range")
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_range", "_local", "_offset"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import gold, joins, quality, sales, sessions, silver, text
+from vitrine.operators import gold, graph, joins, quality, sales, sessions, silver, text
 from vitrine.plans import layers
 from vitrine.plans.tables import LakeTables
 from vitrine.session import apply_settings, run_folder
@@ -327,3 +327,15 @@ def top_search_terms_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_heavy_search_terms_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return text.approx_heavy_search_terms(_src(spark, sf_dir, "shop_click_events"))
+
+
+# --------------------------------------------------------------------------
+# graphs
+# --------------------------------------------------------------------------
+
+def customer_identity_clusters_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return graph.customer_identity_clusters(_src(spark, sf_dir, "shop_customers"))
+
+
+def product_view_rank_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return graph.product_view_rank(sessions.viewed_next_pairs(_src(spark, sf_dir, "shop_click_events")))
