@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import gold, graph, joins, quality, sales, sessions, silver, text
+from vitrine.operators import gold, graph, joins, models, quality, sales, sessions, silver, text
 from vitrine.plans import layers
 from vitrine.plans.tables import LakeTables
 from vitrine.session import apply_settings, run_folder
@@ -339,3 +339,23 @@ def customer_identity_clusters_job(spark: SparkSession, sf_dir: str) -> DataFram
 
 def product_view_rank_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return graph.product_view_rank(sessions.viewed_next_pairs(_src(spark, sf_dir, "shop_click_events")))
+
+
+# --------------------------------------------------------------------------
+# models
+# --------------------------------------------------------------------------
+
+def customer_kmeans_segments_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.customer_kmeans_segments(_src(spark, sf_dir, "shop_transactions"))
+
+
+def purchase_propensity_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.purchase_propensity(*_src(spark, sf_dir, "shop_click_events", "shop_transactions"))
+
+
+def payment_failure_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.payment_failure(_src(spark, sf_dir, "shop_transactions"))
+
+
+def session_similarity_dedupe_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return models.similar_sessions(_src(spark, sf_dir, "shop_click_events"))
