@@ -6,7 +6,8 @@ all rows. These helpers split each key's rows into time buckets (the bucket
 must grow with the order, e.g. the hour of the timestamp), do the ordered
 work per (key, bucket) in parallel, and stitch the buckets together through a
 small per-(key, bucket) summary table, whose size is the number of non-empty
-buckets rather than the number of rows.
+buckets rather than the number of rows. The input is written once to the
+shared folder first, since both the windowed rows and the summary read it.
 
 ``top_k_per_group`` likewise ranks within (group, salt) first and only then
 within the group, so no task ever sees more than salts * k rows of one group.
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import materialize
+
 
 def time_bucket(ts_col: str, seconds: int) -> Column:
     """Bucket number of a timestamp: whole ``seconds``-long intervals since the epoch."""
@@ -31,14 +34,14 @@ def with_predecessor(df: DataFrame, key: list[str], order: list[str], carry: lis
     ``bucket``). The first row of a key gets nulls.
     """
     b = "_bucket"
-    rows = df.withColumn(b, bucket)
+    rows = materialize(df.withColumn(b, bucket), "predecessor")
     in_bucket = Window.partitionBy(*key, b).orderBy(*order)
     rows = rows.withColumn("_first_in_bucket", F.row_number().over(in_bucket) == 1)
     for c in carry:
         rows = rows.withColumn(f"prev_{c}", F.lag(c).over(in_bucket))
 
     last_of_bucket = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in carry]))
-    summary = rows.groupBy(*key, b).agg(last_of_bucket.alias("_last"))
+    summary = rows.select(*key, b, *order, *carry).groupBy(*key, b).agg(last_of_bucket.alias("_last"))
     across = Window.partitionBy(*key).orderBy(b)
     summary = summary.withColumn("_prev_last", F.lag("_last").over(across)).select(*key, b, "_prev_last")
 
@@ -54,7 +57,7 @@ def with_running_count(df: DataFrame, key: list[str], order: list[str], flag: st
                        bucket: Column) -> DataFrame:
     """Add ``out`` = number of rows with ``flag`` true up to and including this row, within ``key``."""
     b = "_bucket"
-    rows = df.withColumn(b, bucket)
+    rows = materialize(df.withColumn(b, bucket), "running-count")
     in_bucket = (Window.partitionBy(*key, b).orderBy(*order)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("_cum", F.sum(F.col(flag).cast("long")).over(in_bucket))

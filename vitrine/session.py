@@ -7,7 +7,6 @@ and every timestamp is read and written in UTC.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -102,6 +101,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def env_int(name: str, default: int) -> int:
-    value = os.environ.get(name)
-    return int(value) if value else default
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Cuts the lineage for operators that read the same input in several
+    branches: upstream work (e.g. de-duplication) runs once, a lost executor
+    recomputes only from this table, and each branch reads just its columns.
+    """
+    spark = df.sparkSession
+    path = join_path(shared_dir(spark), "stages", f"{label}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

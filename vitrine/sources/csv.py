@@ -95,3 +95,13 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
     """
     raw = spark.read.options(**READ_OPTIONS).csv(path)
     return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_csv_inferred(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """Read CSV (a file, a folder of part files or a glob) with a header, inferring column types.
+
+    Inference costs an extra pass over the data, so it belongs at ingestion;
+    later layers read declared schemas. ``mode`` is Spark's parse mode: short
+    rows are padded with nulls and surplus fields dropped in PERMISSIVE mode.
+    """
+    return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").option("mode", mode).csv(path)
