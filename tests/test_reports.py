@@ -48,6 +48,8 @@ CASES = [
     (jobs.viewed_next_pairs_job, sessions.VIEWED_NEXT_PAIRS_SQL),
     (jobs.sessions_from_time_gaps_job, sessions.SESSIONS_FROM_TIME_GAPS_SQL),
     (jobs.word_count_job, text.WORD_COUNT_SQL),
+    (jobs.cart_to_booking_latency_job, sessions.CART_TO_BOOKING_LATENCY_SQL),
+    (jobs.co_purchase_lift_job, sales.CO_PURCHASE_LIFT_SQL),
 ]
 
 

@@ -74,7 +74,12 @@ def orphan_booking_lines(transactions: DataFrame, customers: DataFrame, products
 
 
 def booking_total_check(transactions: DataFrame) -> DataFrame:
-    """Each booking's stated total against its de-duplicated lines, fee and promo, exactly."""
+    """Each booking's stated total against its de-duplicated lines, fee and promo, exactly.
+
+    Copies are collapsed by a whole-row aggregation with map-side partial
+    aggregation before the per-booking one, so a large group of re-delivered
+    copies never reaches a single task.
+    """
     lines = transaction_dedupe(transactions)
     line_value = F.col("quantity").cast("decimal(10,0)") * F.col("item_price")
     computed = (F.sum(line_value) + F.coalesce(F.max("shipment_fee"), F.lit(0))

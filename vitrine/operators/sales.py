@@ -224,6 +224,26 @@ def co_purchased_pairs(transactions: DataFrame, min_bookings: int = 1) -> DataFr
             .where(F.col("bookings") >= min_bookings))
 
 
+def co_purchase_lift(transactions: DataFrame, min_bookings: int = 2) -> DataFrame:
+    """Co-purchased pairs with lift: how much more often they share a booking than chance predicts.
+
+    lift = bookings(a, b) * bookings / (bookings(a) * bookings(b)), over all
+    bookings with at least one product; pairs shared by fewer than
+    ``min_bookings`` bookings are left out.
+    """
+    items = (transactions.where(F.col("product_id").isNotNull())
+             .select("booking_id", "product_id").distinct())
+    per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = items.select(F.count_distinct("booking_id")).scalar()
+    pairs = co_purchased_pairs(transactions, min_bookings)
+    a = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("bookings_a"))
+    b = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("bookings_b"))
+    return (pairs.join(a, "product_a").join(b, "product_b")
+            .select("product_a", "product_b", "bookings", "bookings_a", "bookings_b",
+                    (F.col("bookings").cast("double") * total
+                     / (F.col("bookings_a").cast("double") * F.col("bookings_b"))).alias("lift")))
+
+
 # --------------------------------------------------------------------------
 # customers
 # --------------------------------------------------------------------------
@@ -421,3 +441,15 @@ SELECT CASE WHEN b IS NULL OR b < DATE '1910-01-01' THEN 'unknown'
        count(*) AS lines, CAST(sum(rev) AS DECIMAL(38,2)) AS revenue, count(DISTINCT customer_id) AS buyers
 FROM a GROUP BY 1
 """
+
+CO_PURCHASE_LIFT_SQL = """
+WITH i AS (SELECT DISTINCT booking_id, product_id FROM shop_transactions WHERE product_id IS NOT NULL),
+     n AS (SELECT product_id, count(*) AS n FROM i GROUP BY product_id),
+     p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS bookings
+           FROM i a JOIN i b ON a.booking_id = b.booking_id AND a.product_id < b.product_id
+           GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT p.product_a, p.product_b, p.bookings, na.n AS bookings_a, nb.n AS bookings_b,
+       CAST(p.bookings AS DOUBLE) * (SELECT count(DISTINCT booking_id) FROM i)
+           / (CAST(na.n AS DOUBLE) * nb.n) AS lift
+FROM p JOIN n na ON na.product_id = p.product_a JOIN n nb ON nb.product_id = p.product_b
+"""

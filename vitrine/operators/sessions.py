@@ -367,3 +367,29 @@ SELECT session_id, CAST(visit_no AS INTEGER) AS visit_no, min(ts) AS started_at,
        count(*) AS events
 FROM n GROUP BY session_id, visit_no
 """
+
+
+def cart_to_booking_latency(events: DataFrame) -> DataFrame:
+    """Per session that booked in the app: first cart addition, first booking, and minutes between.
+
+    Only sessions whose first cart addition precedes their first booking are
+    reported; the gap measures how long shoppers take to check out.
+    """
+    cart = F.min(F.when(F.col("event_name") == "ADD_TO_CART", F.col("ts")))
+    booking = F.min(F.when(F.col("event_name") == "BOOKING", F.col("ts")))
+    return (_events(events, need_time=True)
+            .groupBy("session_id").agg(cart.alias("first_cart_at"), booking.alias("first_booking_at"))
+            .where(F.col("first_cart_at") < F.col("first_booking_at"))
+            .withColumn("minutes_to_book",
+                        (F.unix_micros("first_booking_at") - F.unix_micros("first_cart_at")) / F.lit(60_000_000)))
+
+
+CART_TO_BOOKING_LATENCY_SQL = f"""
+WITH {_DEDUPED_SQL}
+SELECT session_id, first_cart_at, first_booking_at,
+       (epoch_us(first_booking_at) - epoch_us(first_cart_at)) / 60000000 AS minutes_to_book
+FROM (SELECT session_id, min(ts) FILTER (WHERE event_name = 'ADD_TO_CART') AS first_cart_at,
+             min(ts) FILTER (WHERE event_name = 'BOOKING') AS first_booking_at
+      FROM ev WHERE session_id IS NOT NULL AND ts IS NOT NULL GROUP BY session_id)
+WHERE first_cart_at < first_booking_at
+"""

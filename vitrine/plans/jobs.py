@@ -359,3 +359,17 @@ def payment_failure_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def session_similarity_dedupe_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.similar_sessions(_src(spark, sf_dir, "shop_click_events"))
+
+
+# --------------------------------------------------------------------------
+# further reports
+# --------------------------------------------------------------------------
+
+def cart_to_booking_latency_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Minutes from the first cart addition to the booking, per session that booked in the app."""
+    return sessions.cart_to_booking_latency(_src(spark, sf_dir, "shop_click_events"))
+
+
+def co_purchase_lift_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Co-purchased product pairs with their lift over independent purchase."""
+    return sales.co_purchase_lift(_src(spark, sf_dir, "shop_transactions"))
