@@ -15,7 +15,8 @@ TABLES = ("shop_products", "shop_customers", "shop_transactions", "shop_click_ev
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC zone on purpose: the reference SQL must not depend on the connection's zone.
+    con.execute("SET TimeZone = 'America/New_York'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):

@@ -47,10 +47,11 @@ def utc_date(ts) -> Column:
     return F.to_date(_col(ts))
 
 
-# DuckDB form of ``parse_event_time``, for reference SQL over the source tables.
+# DuckDB form of ``parse_event_time``, for reference SQL over the source tables. It yields the UTC
+# wall-clock time, so dates and truncations in the SQL do not depend on the connection's time zone.
 EVENT_TS_SQL = (
     "CASE WHEN regexp_matches(event_time, "
     "'^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})?$') "
-    "THEN try_cast(CASE WHEN regexp_matches(event_time, '(Z|[+-]\\d{2}:\\d{2})$') "
-    "THEN event_time ELSE event_time || 'Z' END AS TIMESTAMPTZ) END"
+    "THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(event_time, '(Z|[+-]\\d{2}:\\d{2})$') "
+    "THEN event_time ELSE event_time || 'Z' END AS TIMESTAMPTZ)) END"
 )

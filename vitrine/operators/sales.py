@@ -296,7 +296,7 @@ def customer_age_band_spend(transactions: DataFrame, customers: DataFrame) -> Da
 _PAID_SQL = "lower(trim(payment_status)) = 'success'"
 
 PRODUCT_MONTHLY_SALES_SQL = f"""
-SELECT product_id, CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS lines,
+SELECT product_id, CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS month, count(*) AS lines,
        CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(quantity * item_price) AS DECIMAL(38,2)) AS revenue
 FROM (SELECT DISTINCT * FROM shop_transactions)
 WHERE product_id IS NOT NULL AND created_at IS NOT NULL AND {_PAID_SQL}
@@ -345,7 +345,7 @@ paid AS (SELECT customer_id, booking_id, min(created_at) AS booked_at, max(total
 
 CUSTOMER_RFM_SQL = f"""
 WITH {_PAID_BOOKINGS_SQL}
-SELECT customer_id, CAST(DATE '2024-01-01' - CAST(max(booked_at) AS DATE) AS INTEGER) AS recency_days,
+SELECT customer_id, CAST(DATE '2024-01-01' - CAST(timezone('UTC', max(booked_at)) AS DATE) AS INTEGER) AS recency_days,
        count(*) AS frequency, CAST(sum(value) AS DECIMAL(38,2)) AS monetary,
        min(booked_at) AS first_booking_at, max(booked_at) AS last_booking_at
 FROM paid GROUP BY customer_id
@@ -353,7 +353,7 @@ FROM paid GROUP BY customer_id
 
 CUSTOMER_COHORT_RETENTION_SQL = f"""
 WITH {_PAID_BOOKINGS_SQL},
-     b AS (SELECT customer_id, CAST(date_trunc('month', booked_at) AS DATE) AS month
+     b AS (SELECT customer_id, CAST(date_trunc('month', timezone('UTC', booked_at)) AS DATE) AS month
            FROM paid WHERE booked_at IS NOT NULL),
      c AS (SELECT customer_id, min(month) AS cohort_month FROM b GROUP BY customer_id),
      a AS (SELECT DISTINCT c.cohort_month, b.customer_id,
@@ -428,7 +428,7 @@ FROM j GROUP BY ROLLUP (country, city)
 """
 
 CUSTOMER_AGE_BAND_SPEND_SQL = """
-WITH j AS (SELECT t.customer_id, CAST(t.created_at AS DATE) AS d, c.birthdate AS b,
+WITH j AS (SELECT t.customer_id, CAST(timezone('UTC', t.created_at) AS DATE) AS d, c.birthdate AS b,
                   t.quantity * t.item_price AS rev
            FROM shop_transactions t JOIN shop_customers c ON t.customer_id = c.customer_id
            WHERE t.created_at IS NOT NULL),

@@ -327,7 +327,7 @@ FROM r LEFT JOIN d USING (day)
 
 LATE_EVENT_REPORT_SQL = f"""
 WITH {_DEDUPED_SQL}
-SELECT CAST(received_at AS DATE) AS arrival_day, count(*) AS events,
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS arrival_day, count(*) AS events,
        count(*) FILTER (WHERE ts IS NULL) AS unparsed,
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 3600000000) AS late,
        max(epoch_us(received_at) - epoch_us(ts)) / 1000000 AS max_delay_seconds
