@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import unicodedata
 from collections import Counter
 
-import pandas as pd
 
 from tests.compare import duck
 from vitrine.functions.text import normalise_terms

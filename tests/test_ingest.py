@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, duck, normalised_rows
+from tests.compare import assert_same_rows, normalised_rows
 from vitrine.operators import catalog, gold, sampling
 from vitrine.plans import ingest
 from vitrine.sources.csv import export_single_csv, read_csv_by_header
