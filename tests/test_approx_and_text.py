@@ -133,3 +133,23 @@ def test_approx_price_quantiles_rank_error(spark, odd):
             assert ranks, "value must be present in the group"
             target = q * len(prices)
             assert min(abs(k - target) for k in ranks) <= max(0.01 * len(prices), 1)
+
+
+def test_top_search_terms_daily_match_brute_force(spark, odd):
+    from vitrine.functions.times import EVENT_TS_SQL
+    ev = duck(odd).execute(f"""
+        SELECT event_id, search_keywords, CAST(ts AS DATE) AS day
+        FROM (SELECT *, {EVENT_TS_SQL} AS ts,
+                     row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn
+              FROM shop_click_events)
+        WHERE rn = 1 AND event_name = 'SEARCH' AND search_keywords IS NOT NULL AND ts IS NOT NULL""").fetchall()
+    per_day = {}
+    for _, kw, day in ev:
+        for term in set(normalise_terms(kw)):
+            per_day.setdefault(day, Counter())[term] += 1
+    want = set()
+    for day, counts in per_day.items():
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:20]
+        want |= {(day, i + 1, t, n) for i, (t, n) in enumerate(ranked)}
+    got = {(r.day, r.rank, r.term, r.searches) for r in jobs.top_search_terms_daily_job(spark, odd).collect()}
+    assert got == want

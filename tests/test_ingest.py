@@ -136,3 +136,35 @@ def test_catalog_upsert_replaces_and_is_idempotent(spark, odd):
 def test_catalog_upsert_job(spark, odd):
     out = ingest.product_catalog_upsert_job(spark, odd)
     assert out.columns == catalog.PRODUCT_COLUMNS and out.count() > 0
+
+
+def test_feed_parse_matches_python_csv(spark, odd):
+    import csv
+
+    lines = read_source(spark, odd, "catalog_feed_lines")
+    rows = sorted(tuple(r) for r in lines.collect())
+    headers = {}
+    for file_name, _, line_no, line in rows:
+        if line_no == 1:
+            headers[file_name] = next(csv.reader([line.removeprefix("﻿")]))
+    want = {}
+    for file_name, feed_date, line_no, line in rows:
+        if line_no <= 1 or line == "" or file_name not in headers:
+            continue
+        if line.count('"') % 2:
+            continue
+        fields = next(csv.reader([line]))
+        header = headers[file_name]
+        if len(fields) != len(header):
+            continue
+        values = dict(zip(header, fields))
+        raw_id, raw_year = values.get("id"), values.get("year")
+        if not raw_id or not raw_id.lstrip("-").isdigit() or raw_id.count("-") > 1 or raw_id.startswith("--"):
+            continue
+        if raw_year not in (None, "") and not raw_year.isdigit():
+            continue
+        want[(file_name, line_no)] = (int(raw_id), values.get("productDisplayName") or None,
+                                      int(raw_year) if raw_year else None)
+    got = {(r.file_name, r.line_no): (r.id, r.productDisplayName, r.year)
+           for r in catalog.catalog_feed_parse(lines).collect()}
+    assert got == want
