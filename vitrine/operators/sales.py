@@ -8,11 +8,12 @@ so the shuffle carries one row per key instead of one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.quality import failed, paid, transaction_dedupe
 from vitrine.operators.sequences import time_bucket, top_k_per_group, with_predecessor
+from vitrine.session import materialize
 
 REVENUE = "decimal(38,2)"
 
@@ -138,16 +139,20 @@ def customer_rfm(transactions: DataFrame, as_of: str = "2024-01-01") -> DataFram
 
 
 def customer_cohort_retention(transactions: DataFrame) -> DataFrame:
-    """Per month of first paid booking: customers booking again in each later month."""
-    bookings = paid_bookings(transactions).where(F.col("booked_at").isNotNull())
-    month = F.trunc(_utc_date("booked_at"), "month")
-    cohorts = bookings.groupBy("customer_id").agg(F.min(month).alias("cohort_month"))
-    active = (bookings.select("customer_id", month.alias("month")).distinct()
-              .join(cohorts, "customer_id")
-              .withColumn("month_offset", F.months_between("month", "cohort_month").cast("int")))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return (active.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active"))
-            .join(sizes, "cohort_month")
+    """Per month of first paid booking: customers booking again in each later month.
+
+    Paid bookings are reduced to distinct (customer, month) first; the cohort
+    month is then a window minimum over a customer's months (at most one row
+    per month, so even a very active customer is a small window), and a
+    cohort's size is its number of customers active at offset 0.
+    """
+    months = (paid_bookings(transactions).where(F.col("booked_at").isNotNull())
+              .select("customer_id", F.trunc(_utc_date("booked_at"), "month").alias("month")).distinct())
+    offsets = (months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+               .withColumn("month_offset", F.months_between("month", "cohort_month").cast("int")))
+    active = offsets.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_size", size)
             .select("cohort_month", "month_offset", "active", "cohort_size",
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
 
@@ -215,8 +220,16 @@ def co_purchased_pairs(transactions: DataFrame, min_bookings: int = 1) -> DataFr
     The pairs of a booking are the output itself; bookings hold a handful of
     products, and the self-join is keyed by booking, whose rows are few.
     """
-    items = (transactions.where(F.col("product_id").isNotNull())
-             .select("booking_id", "product_id").distinct())
+    return _pairs_of(_booking_items(transactions), min_bookings)
+
+
+def _booking_items(transactions: DataFrame) -> DataFrame:
+    """Distinct (booking_id, product_id) with a product."""
+    return (transactions.where(F.col("product_id").isNotNull())
+            .select("booking_id", "product_id").distinct())
+
+
+def _pairs_of(items: DataFrame, min_bookings: int) -> DataFrame:
     a = items.select("booking_id", F.col("product_id").alias("product_a"))
     b = items.select("booking_id", F.col("product_id").alias("product_b"))
     return (a.join(b, "booking_id").where(F.col("product_a") < F.col("product_b"))
@@ -229,13 +242,14 @@ def co_purchase_lift(transactions: DataFrame, min_bookings: int = 2) -> DataFram
 
     lift = bookings(a, b) * bookings / (bookings(a) * bookings(b)), over all
     bookings with at least one product; pairs shared by fewer than
-    ``min_bookings`` bookings are left out.
+    ``min_bookings`` bookings are left out. The distinct booking items are
+    written once, since the pairs, the per-product counts and the total all
+    read them.
     """
-    items = (transactions.where(F.col("product_id").isNotNull())
-             .select("booking_id", "product_id").distinct())
+    items = materialize(_booking_items(transactions), "booking-items")
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     total = items.select(F.count_distinct("booking_id")).scalar()
-    pairs = co_purchased_pairs(transactions, min_bookings)
+    pairs = _pairs_of(items, min_bookings)
     a = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("bookings_a"))
     b = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("bookings_b"))
     return (pairs.join(a, "product_a").join(b, "product_b")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.times import EVENT_TS_SQL, epoch_second, parse_event_time
 from vitrine.operators.quality import click_event_dedupe
 from vitrine.operators.sequences import time_bucket, with_predecessor, with_running_count
+from vitrine.session import materialize
 
 FUNNEL_STEPS = ("visit", "browse", "cart", "booking")
 
@@ -138,13 +139,16 @@ def daily_active_sessions(events: DataFrame) -> DataFrame:
     """Active and booking sessions per UTC day, every day of the range, with a 7-day trailing total.
 
     The day table has one row per calendar day, so its single ordered window
-    is bounded by the date range, not by the data.
+    is bounded by the date range, not by the data; it is written once because
+    both the date range and the counts read it.
     """
-    per_day = (_events(events, need_time=True)
-               .groupBy(F.to_date("ts").alias("day"), "session_id")
-               .agg(_has("BOOKING").alias("booked"))
-               .groupBy("day")
-               .agg(F.count(F.lit(1)).alias("active_sessions"), F.count_if("booked").alias("booking_sessions")))
+    per_day = materialize(
+        _events(events, need_time=True)
+        .groupBy(F.to_date("ts").alias("day"), "session_id")
+        .agg(_has("BOOKING").alias("booked"))
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("active_sessions"), F.count_if("booked").alias("booking_sessions")),
+        "daily-sessions")
     days = (per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
             .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day")))
     trailing = Window.orderBy("day").rowsBetween(-6, 0)
@@ -189,9 +193,8 @@ def event_transition_counts(events: DataFrame, bucket_seconds: int = 3600) -> Da
     counts = (steps.where(F.col("prev_event_name").isNotNull())
               .groupBy(F.col("prev_event_name").alias("from_event"), F.col("event_name").alias("to_event"))
               .agg(F.count(F.lit(1)).alias("transitions")))
-    out_of = counts.groupBy("from_event").agg(F.sum("transitions").alias("_out"))
-    return (counts.join(out_of, "from_event")
-            .select("from_event", "to_event", "transitions", (F.col("transitions") / F.col("_out")).alias("share")))
+    out_of = F.sum("transitions").over(Window.partitionBy("from_event"))
+    return counts.select("from_event", "to_event", "transitions", (F.col("transitions") / out_of).alias("share"))
 
 
 def viewed_next_pairs(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
