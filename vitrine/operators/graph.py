@@ -7,6 +7,7 @@ short and a lost executor recomputes only from the last checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,38 +89,51 @@ def pagerank(edges: DataFrame, src: str = "from_product", dst: str = "to_product
     scalar to every node, so r is proportional to the solution x of
     x = 1 + d * M x (M the weighted out-link matrix without dangling columns).
     Iterating x needs no global sum per round; one normalisation at the end
-    gives r. Each round references the previous state once, so the plan
-    between checkpoints is a linear chain. While the node count is below
-    ``broadcast_nodes`` the state is broadcast to the link table, so a round
-    shuffles only the per-node sums, never the links. Stops when the change of x since
-    the previous checkpoint, relative to its total, is below ``tolerance``.
+    gives r. Nodes without in-links keep x = 1, so the state holds only nodes
+    with in-links. Links are cached hash-partitioned by destination and, while
+    the node count is below ``broadcast_nodes``, the state is broadcast: a
+    round is then a single stage with no shuffle (above the limit the state is
+    joined by shuffling). Stops when the change of x since the previous
+    check, relative to its total, is below ``tolerance``.
     """
-    nodes = (edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
-             .distinct())
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nodes = _checkpoint(edges.select(F.col(src).alias("node"))
+                        .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
     out_weight = edges.groupBy(src).agg(F.sum(weight).alias("_w"))
-    links = _checkpoint(edges.join(out_weight, src)
-                        .select(F.col(src).alias("u"), F.col(dst).alias("v"),
-                                (F.col(weight) / F.col("_w")).alias("p")))
-    nodes = _checkpoint(nodes)
-    # The state has one row (16 bytes) per node: broadcast it while the node count is
-    # under the limit, otherwise join by shuffling both sides.
-    small = nodes.count() <= broadcast_nodes
-    x = _checkpoint(nodes.withColumn("x", F.lit(1.0)))
-    last_checked = x
-    for round_no in range(1, max_rounds + 1):
-        state = x.select(F.col("node").alias("u"), "x")
-        incoming = (links.join(F.broadcast(state) if small else state, "u")
-                    .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("x") * F.col("p")).alias("_in")))
-        x = nodes.join(incoming, "node", "left").select(
-            "node", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"))
-        if round_no % check_every == 0:
-            x = _checkpoint(x)
-            delta, total = (x.join(last_checked.select("node", F.col("x").alias("_old")), "node")
-                            .select(F.sum(F.abs(F.col("x") - F.col("_old"))), F.sum("x")).first())
-            last_checked = x
-            if delta <= tolerance * total:
-                break
-    return x.select("node", (F.col("x") / x.select(F.sum("x")).scalar()).alias("rank"))
+    links = (edges.join(out_weight, src)
+             .select(F.col(src).alias("u"), F.col(dst).alias("v"), (F.col(weight) / F.col("_w")).alias("p"))
+             .repartition(parts, "v")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    n = nodes.count()
+    small = n <= broadcast_nodes
+
+    def step(state: DataFrame) -> DataFrame:
+        s = state.select(F.col("node").alias("u"), F.col("x").alias("xu"))
+        joined = links.join(F.broadcast(s) if small else s, "u", "left")
+        return (joined.groupBy(F.col("v").alias("node"))
+                .agg((F.lit(1.0) + F.lit(damping) * F.sum(F.col("p") * F.coalesce("xu", F.lit(1.0)))).alias("x")))
+
+    try:
+        x = _checkpoint(step(spark.createDataFrame([], "node " + nodes.schema["node"].dataType.simpleString()
+                                                   + ", x double")))
+        last_checked = x
+        for round_no in range(2, max_rounds + 1):
+            x = step(x)
+            if round_no % check_every == 0:
+                x = _checkpoint(x)
+                change = (x.join(last_checked.select("node", F.col("x").alias("_old")), "node", "full")
+                          .select(F.sum(F.abs(F.coalesce("x", F.lit(1.0)) - F.coalesce("_old", F.lit(1.0))))
+                                  .alias("delta"), F.sum(F.coalesce("x", F.lit(0.0))).alias("total"))
+                          .first())
+                last_checked = x
+                if change.delta <= tolerance * (change.total + n):
+                    break
+        x = _checkpoint(x)
+    finally:
+        links.unpersist()
+    full = nodes.join(x, "node", "left").select("node", F.coalesce("x", F.lit(1.0)).alias("x"))
+    return full.select("node", (F.col("x") / full.select(F.sum("x")).scalar()).alias("rank"))
 
 
 def product_view_rank(viewed_next: DataFrame) -> DataFrame:
