@@ -64,6 +64,7 @@ def test_word_count_law(spark, odd):
 
 
 def test_word_count_keeps_empty_tokens(spark):
+    # made-up texts for the test: leading, doubled and trailing spaces, empty and null
     df = spark.createDataFrame([(" a  b ",), ("",), (None,), ("Hello hello",)], "t string")
     got = {r.word: r["count"] for r in text.word_count(df, "t").collect()}
     assert got == {"": 4, "a": 1, "b": 1, "Hello": 1, "hello": 1}
@@ -83,7 +84,7 @@ def test_heavy_hitters_guarantee(spark, sf001):
 
 
 def test_heavy_hitters_with_small_summaries(spark):
-    """A tiny summary forces pruning; the error bound must still hold."""
+    """A tiny summary forces pruning; the error bound must still hold (made-up counts)."""
     from vitrine.operators.text import _misra_gries
     counts = Counter({f"t{i}": i for i in range(1, 200)})
     pruned = _misra_gries(dict(counts), 50)

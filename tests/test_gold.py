@@ -35,6 +35,7 @@ def test_customer_engagement_on_odd_rows(spark, odd):
 
 def test_golden_engagement(spark):
     """Hand-worked rows: fan-out, negative abandonment and all-null quantities."""
+    # made-up click events, booking lines and customers for the test
     events = spark.createDataFrame([
         ("s1", "CLICK", "2024-01-01 09:58:00.900", "MOBILE", None),
         ("s1", "ADD_TO_CART", "2024-01-01 09:59:00.000", "MOBILE", 3),
@@ -65,6 +66,7 @@ def test_golden_engagement(spark):
 
 
 def test_golden_durations(spark):
+    # made-up event times for the test, including unreadable and impossible ones
     events = spark.createDataFrame([
         ("s1", "2024-01-01 09:58:00.900"), ("s1", "2024-01-01T10:00:00.100Z"),
         ("s2", "2024-01-01T17:00:00+07:00"), ("s2", "2024-01-01 10:00:05"),

@@ -37,6 +37,7 @@ def test_silver_schema_names_and_types(spark, sf0001):
 
 def test_missing_source_column_is_an_error(spark):
     from pyspark.errors import AnalysisException
+    # a made-up register missing most columns
     df = spark.createDataFrame([(1, "x")], "customer_id long, gender string")
     with pytest.raises(AnalysisException):
         silver.silver_customer(df).collect()
