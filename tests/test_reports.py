@@ -50,6 +50,8 @@ CASES = [
     (jobs.word_count_job, text.WORD_COUNT_SQL),
     (jobs.cart_to_booking_latency_job, sessions.CART_TO_BOOKING_LATENCY_SQL),
     (jobs.co_purchase_lift_job, sales.CO_PURCHASE_LIFT_SQL),
+    (jobs.booking_attribution_job, sessions.BOOKING_ATTRIBUTION_SQL),
+    (jobs.customer_lifetime_value_job, sales.CUSTOMER_LIFETIME_VALUE_SQL),
 ]
 
 

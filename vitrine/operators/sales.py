@@ -157,6 +157,31 @@ def customer_cohort_retention(transactions: DataFrame) -> DataFrame:
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
 
 
+def customer_lifetime_value(transactions: DataFrame) -> DataFrame:
+    """Paid booking value per cohort and month since the first paid booking, with the running value per customer.
+
+    Cohorts and months are as in the retention report; a booking's value is
+    its greatest total_amount. cumulative_value_per_customer adds up the
+    cohort's value up to that offset and divides by the cohort size, so
+    cohorts of different sizes compare by value rather than by counts.
+    """
+    bookings = (paid_bookings(transactions).where(F.col("booked_at").isNotNull())
+                .withColumn("month", F.trunc(_utc_date("booked_at"), "month")))
+    per_month = (bookings.groupBy("customer_id", "month").agg(F.sum("value").alias("value"))
+                 .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+                 .withColumn("month_offset", F.months_between("month", "cohort_month").cast("int")))
+    cells = (per_month.groupBy("cohort_month", "month_offset")
+             .agg(F.count(F.lit(1)).alias("_active"), F.sum("value").alias("value")))
+    cohort = Window.partitionBy("cohort_month")
+    running = cohort.orderBy("month_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("_active"))).over(cohort)
+    return (cells.withColumn("cohort_size", size)
+            .select("cohort_month", "month_offset", "cohort_size",
+                    F.col("value").cast(REVENUE).alias("value"),
+                    (F.sum("value").over(running).cast("double") / F.col("cohort_size"))
+                    .alias("cumulative_value_per_customer")))
+
+
 def payment_failure_rate(transactions: DataFrame) -> DataFrame:
     """Share of bookings whose payment failed, per payment method."""
     bookings = (transactions.groupBy("booking_id")
@@ -467,3 +492,20 @@ SELECT p.product_a, p.product_b, p.bookings, na.n AS bookings_a, nb.n AS booking
            / (CAST(na.n AS DOUBLE) * nb.n) AS lift
 FROM p JOIN n na ON na.product_id = p.product_a JOIN n nb ON nb.product_id = p.product_b
 """
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH {_PAID_BOOKINGS_SQL},
+     m AS (SELECT customer_id, CAST(date_trunc('month', timezone('UTC', booked_at)) AS DATE) AS month,
+                  sum(value) AS value
+           FROM paid WHERE booked_at IS NOT NULL GROUP BY 1, 2),
+     c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM m),
+     cells AS (SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS month_offset,
+                      count(*) AS active, sum(value) AS value
+               FROM c GROUP BY 1, 2),
+     s AS (SELECT cohort_month, active AS cohort_size FROM cells WHERE month_offset = 0)
+SELECT cells.cohort_month, month_offset, cohort_size, CAST(value AS DECIMAL(38,2)) AS value,
+       CAST(sum(value) OVER (PARTITION BY cells.cohort_month ORDER BY month_offset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / cohort_size
+           AS cumulative_value_per_customer
+FROM cells JOIN s USING (cohort_month)
+"""

@@ -396,3 +396,37 @@ FROM (SELECT session_id, min(ts) FILTER (WHERE event_name = 'ADD_TO_CART') AS fi
       FROM ev WHERE session_id IS NOT NULL AND ts IS NOT NULL GROUP BY session_id)
 WHERE first_cart_at < first_booking_at
 """
+
+
+def booking_attribution(events: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Bookings and their value credited to the traffic source that brought the session in.
+
+    A booking session's source is the normalised (trimmed, upper-cased)
+    traffic_source of its first event with a readable time and a source, ties
+    broken by event_id; a booking is a distinct booking_id with a session, its
+    value the greatest total_amount. Bookings whose session has no such event
+    are credited to null. The first event is a per-session minimum, so a hot
+    session is reduced by partial aggregation.
+    """
+    touch = (_events(events, need_time=True).where(F.col("traffic_source").isNotNull())
+             .groupBy("session_id")
+             .agg(F.min(F.struct("ts", "event_id", F.upper(F.trim("traffic_source")).alias("source")))
+                  .alias("first"))
+             .select("session_id", F.col("first.source").alias("traffic_source")))
+    bookings = (transactions.where(F.col("session_id").isNotNull())
+                .groupBy("booking_id", "session_id").agg(F.max("total_amount").alias("value")))
+    return (bookings.join(touch, "session_id", "left")
+            .groupBy("traffic_source")
+            .agg(F.count(F.lit(1)).alias("bookings"), F.sum("value").cast("decimal(38,2)").alias("revenue")))
+
+
+BOOKING_ATTRIBUTION_SQL = f"""
+WITH {_DEDUPED_SQL},
+     t AS (SELECT session_id, arg_min(upper(trim(traffic_source)), (ts, event_id)) AS traffic_source
+           FROM ev WHERE session_id IS NOT NULL AND ts IS NOT NULL AND traffic_source IS NOT NULL
+           GROUP BY session_id),
+     b AS (SELECT booking_id, session_id, max(total_amount) AS value FROM shop_transactions
+           WHERE session_id IS NOT NULL GROUP BY booking_id, session_id)
+SELECT t.traffic_source, count(*) AS bookings, CAST(sum(b.value) AS DECIMAL(38,2)) AS revenue
+FROM b LEFT JOIN t USING (session_id) GROUP BY t.traffic_source
+"""

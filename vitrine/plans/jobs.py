@@ -373,3 +373,13 @@ def cart_to_booking_latency_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def co_purchase_lift_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Co-purchased product pairs with their lift over independent purchase."""
     return sales.co_purchase_lift(_src(spark, sf_dir, "shop_transactions"))
+
+
+def booking_attribution_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bookings and value per first-touch traffic source of the booking session."""
+    return sessions.booking_attribution(*_src(spark, sf_dir, "shop_click_events", "shop_transactions"))
+
+
+def customer_lifetime_value_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Paid value per cohort and month since first booking, with the running value per customer."""
+    return sales.customer_lifetime_value(_src(spark, sf_dir, "shop_transactions"))
