@@ -155,32 +155,39 @@ def click_event_dedupe_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def customer_duplicate_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customer ids listed more than once, with row and distinct-version counts."""
     return quality.customer_duplicate_report(_src(spark, sf_dir, "shop_customers"))
 
 
 def duplicate_event_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Click event ids delivered more than once, with versions and arrival spread."""
     return quality.duplicate_event_report(_src(spark, sf_dir, "shop_click_events"))
 
 
 def orphan_booking_lines_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Booking lines whose customer or product is missing or unknown."""
     return quality.orphan_booking_lines(*_src(spark, sf_dir, "shop_transactions", "shop_customers",
                                               "shop_products"))
 
 
 def booking_total_check_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each booking's stated total against its de-duplicated lines, fee and promo."""
     return quality.booking_total_check(_src(spark, sf_dir, "shop_transactions"))
 
 
 def source_profile_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, nulls and exact distinct values of every column of the four source tables."""
     names = ("shop_products", "shop_customers", "shop_transactions", "shop_click_events")
     return quality.source_profile(dict(zip(names, _src(spark, sf_dir, *names))))
 
 
 def products_never_sold_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Catalogue products that no booking line refers to."""
     return quality.products_never_sold(*_src(spark, sf_dir, "shop_products", "shop_transactions"))
 
 
 def sessions_without_events_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Booking sessions with booking lines but no click event."""
     return quality.sessions_without_events(*_src(spark, sf_dir, "shop_transactions", "shop_click_events"))
 
 
@@ -197,58 +204,72 @@ def product_monthly_sales_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def category_season_pivot_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Units per master category, one column per normalised season."""
     return sales.category_season_pivot(*_src(spark, sf_dir, "shop_transactions", "shop_products"))
 
 
 def revenue_cube_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Line revenue over all combinations of gender, category and season, with subtotals."""
     return sales.revenue_cube(*_src(spark, sf_dir, "shop_transactions", "shop_products"))
 
 
 def top_products_per_category_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten products with the highest paid revenue in each master category."""
     return sales.top_products_per_category(*_src(spark, sf_dir, "shop_transactions", "shop_products"))
 
 
 def approx_price_quantiles_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile price of paid lines per category."""
     return sales.approx_price_quantiles(*_src(spark, sf_dir, "shop_transactions", "shop_products"))
 
 
 def customer_rfm_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value of each customer with paid bookings."""
     return sales.customer_rfm(_src(spark, sf_dir, "shop_transactions"))
 
 
 def customer_cohort_retention_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customers of each first-booking month who book again in later months."""
     return sales.customer_cohort_retention(_src(spark, sf_dir, "shop_transactions"))
 
 
 def payment_failure_rate_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of bookings whose payment failed, per payment method."""
     return sales.payment_failure_rate(_src(spark, sf_dir, "shop_transactions"))
 
 
 def promo_code_usage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Promo code applications in the app, redemptions in bookings and discounts given."""
     return sales.promo_code_usage(*_src(spark, sf_dir, "shop_transactions", "shop_click_events"))
 
 
 def basket_size_distribution_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of bookings by how many distinct products they contain."""
     return sales.basket_size_distribution(_src(spark, sf_dir, "shop_transactions"))
 
 
 def repeat_purchase_gaps_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer booking with the previous one and the hours between them."""
     return sales.repeat_purchase_gaps(_src(spark, sf_dir, "shop_transactions"))
 
 
 def shipment_geo_grid_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bookings and value per one-degree cell of shipment location."""
     return sales.shipment_geo_grid(_src(spark, sf_dir, "shop_transactions"))
 
 
 def co_purchased_pairs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of products bought in the same booking, with the booking count."""
     return sales.co_purchased_pairs(_src(spark, sf_dir, "shop_transactions"))
 
 
 def customer_city_revenue_rollup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Line revenue by country and city, with country subtotals and a total."""
     return sales.customer_city_revenue_rollup(*_src(spark, sf_dir, "shop_transactions", "shop_customers"))
 
 
 def customer_age_band_spend_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Line revenue and buyers by the customer's age band at purchase."""
     return sales.customer_age_band_spend(*_src(spark, sf_dir, "shop_transactions", "shop_customers"))
 
 
@@ -257,54 +278,67 @@ def customer_age_band_spend_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def event_time_parse_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every click event's time text parsed to a UTC instant and epoch second."""
     return sessions.event_time_parse(_src(spark, sf_dir, "shop_click_events"))
 
 
 def session_funnel_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sessions reaching each funnel step: visit, browse, cart, booking."""
     return sessions.session_funnel(_src(spark, sf_dir, "shop_click_events"))
 
 
 def funnel_by_traffic_source_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The session funnel per traffic source and day of the session's first event."""
     return sessions.funnel_by_traffic_source(_src(spark, sf_dir, "shop_click_events"))
 
 
 def abandoned_cart_sessions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sessions that added to cart but neither booked in the app nor have booking lines."""
     return sessions.abandoned_cart_sessions(*_src(spark, sf_dir, "shop_click_events", "shop_transactions"))
 
 
 def session_event_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One summary row per session: size, span, event mix, sources, booked."""
     return sessions.session_event_summary(_src(spark, sf_dir, "shop_click_events"))
 
 
 def product_view_to_cart_rate_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product: views, cart additions and the share of viewing sessions that carted it."""
     return sessions.product_view_to_cart_rate(_src(spark, sf_dir, "shop_click_events"))
 
 
 def hourly_event_volume_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Events and sessions per UTC hour, event name and traffic source."""
     return sessions.hourly_event_volume(_src(spark, sf_dir, "shop_click_events"))
 
 
 def daily_active_sessions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Active and booking sessions per day, with a seven-day trailing total."""
     return sessions.daily_active_sessions(_src(spark, sf_dir, "shop_click_events"))
 
 
 def late_event_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per arrival day: events, unreadable times, late arrivals and the worst delay."""
     return sessions.late_event_report(_src(spark, sf_dir, "shop_click_events"))
 
 
 def approx_distinct_sessions_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated distinct sessions per day from a HyperLogLog sketch."""
     return sessions.approx_distinct_sessions_daily(_src(spark, sf_dir, "shop_click_events"))
 
 
 def event_transition_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each event type directly follows each other one in a session."""
     return sessions.event_transition_counts(_src(spark, sf_dir, "shop_click_events"))
 
 
 def viewed_next_pairs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often one product's detail view is directly followed by another's."""
     return sessions.viewed_next_pairs(_src(spark, sf_dir, "shop_click_events"))
 
 
 def sessions_from_time_gaps_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sessions split into visits at gaps of more than thirty minutes."""
     return sessions.sessions_from_time_gaps(_src(spark, sf_dir, "shop_click_events"))
 
 
@@ -318,14 +352,17 @@ def word_count_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def search_term_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Normalised search terms with occurrences and distinct searches."""
     return text.search_term_counts(_src(spark, sf_dir, "shop_click_events"))
 
 
 def top_search_terms_daily_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty most searched terms on each day."""
     return text.top_search_terms_daily(_src(spark, sf_dir, "shop_click_events"))
 
 
 def approx_heavy_search_terms_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Search terms above a thousandth of all occurrences, from bounded-memory summaries."""
     return text.approx_heavy_search_terms(_src(spark, sf_dir, "shop_click_events"))
 
 
@@ -334,10 +371,12 @@ def approx_heavy_search_terms_job(spark: SparkSession, sf_dir: str) -> DataFrame
 # --------------------------------------------------------------------------
 
 def customer_identity_clusters_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Customer ids grouped into people through shared devices or e-mails."""
     return graph.customer_identity_clusters(_src(spark, sf_dir, "shop_customers"))
 
 
 def product_view_rank_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Products ranked by PageRank over the viewed-next graph."""
     return graph.product_view_rank(sessions.viewed_next_pairs(_src(spark, sf_dir, "shop_click_events")))
 
 
@@ -346,18 +385,22 @@ def product_view_rank_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def customer_kmeans_segments_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Buying customers segmented by k-means on recency, frequency and spend."""
     return models.customer_kmeans_segments(_src(spark, sf_dir, "shop_transactions"))
 
 
 def purchase_propensity_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per session, the modelled probability of booking from its events before booking."""
     return models.purchase_propensity(*_src(spark, sf_dir, "shop_click_events", "shop_transactions"))
 
 
 def payment_failure_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per booking, the modelled probability that its payment fails."""
     return models.payment_failure(_src(spark, sf_dir, "shop_transactions"))
 
 
 def session_similarity_dedupe_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of near-identical sessions (scripted traffic) found with MinHash buckets."""
     return models.similar_sessions(_src(spark, sf_dir, "shop_click_events"))
 
 
