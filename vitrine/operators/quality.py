@@ -19,6 +19,7 @@ def paid(status_col: str = "payment_status"):
 
 
 def failed(status_col: str = "payment_status"):
+    """Payment status that, trimmed, equals 'failed' in any case."""
     return F.lower(F.trim(F.col(status_col))) == F.lit("failed")
 
 

@@ -19,6 +19,7 @@ REVENUE = "decimal(38,2)"
 
 
 def line_revenue():
+    """quantity * item_price as an exact decimal."""
     return F.col("quantity").cast("decimal(10,0)") * F.col("item_price")
 
 
@@ -308,6 +309,7 @@ def customer_city_revenue_rollup(transactions: DataFrame, customers: DataFrame)
 
 
 def age_band(age):
+    """Age band label of a whole-years age."""
     return (F.when(age < 18, "<18").when(age <= 24, "18-24").when(age <= 34, "25-34")
             .when(age <= 44, "35-44").when(age <= 54, "45-54").otherwise("55+"))
 

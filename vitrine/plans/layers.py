@@ -30,6 +30,7 @@ def fingerprint(*parts) -> str:
 
 
 def input_version(lake: LakeTables, name: str) -> str | None:
+    """The data folder of a table's committed version, or None if it was never committed."""
     record = lake.latest(name)
     return record["data"] if record else None
 
