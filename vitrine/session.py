@@ -24,12 +24,14 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, app_name: str = "vitrine",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, max_partition_bytes: str | None = None,
+                  extra: dict | None = None) -> SparkSession:
     """Return a session with the library's settings applied.
 
     ``shuffle_partitions`` should be sized so that one shuffle partition holds
     roughly 100-200 MB at the target scale; adaptive execution coalesces the
-    small ones.
+    small ones. ``max_partition_bytes`` (e.g. ``"256m"``) caps the input split
+    read by one scan task, so a task's working set fits executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +40,8 @@ def build_session(master: str | None = None, app_name: str = "vitrine",
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
