@@ -19,6 +19,7 @@ CASES = [
     (jobs.duplicate_event_report_job, quality.DUPLICATE_EVENT_REPORT_SQL),
     (jobs.orphan_booking_lines_job, quality.ORPHAN_BOOKING_LINES_SQL),
     (jobs.booking_total_check_job, quality.BOOKING_TOTAL_CHECK_SQL),
+    (jobs.source_profile_job, quality.SOURCE_PROFILE_SQL),
     (jobs.products_never_sold_job, quality.PRODUCTS_NEVER_SOLD_SQL),
     (jobs.sessions_without_events_job, quality.SESSIONS_WITHOUT_EVENTS_SQL),
     (jobs.product_monthly_sales_job, sales.PRODUCT_MONTHLY_SALES_SQL),

@@ -202,3 +202,10 @@ WHERE session_id IS NOT NULL
   AND session_id NOT IN (SELECT session_id FROM shop_click_events WHERE session_id IS NOT NULL)
 GROUP BY session_id
 """
+
+# Profile of each source table: every column cast to text and unpivoted, nulls kept.
+SOURCE_PROFILE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+       count(DISTINCT value) AS distinct_count
+FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {table}) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+GROUP BY column_name""" for table in ("shop_products", "shop_customers", "shop_transactions", "shop_click_events"))
