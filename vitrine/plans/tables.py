@@ -72,6 +72,10 @@ class LakeTables:
         record["sequence"] = int(names[-1].split(".")[0])
         return record
 
+    def commit(self, name: str, record: dict) -> dict:
+        """Commit a record written by another table layout (see ``vitrine.streaming.keyed``)."""
+        return self._commit(name, record)
+
     def _commit(self, name: str, record: dict) -> dict:
         previous = self.latest(name)
         seq = (previous["sequence"] + 1) if previous else 0
