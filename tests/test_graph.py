@@ -62,6 +62,13 @@ def test_identity_clusters_follow_long_chains(spark):
     assert got == _union_find_clusters(rows)
 
 
+def test_components_join_a_long_chain(spark):
+    chain = [(i * 7919 % 501, (i + 1) * 7919 % 501) for i in range(500)]  # 501 nodes in shuffled order
+    got = graph.star_components(spark.createDataFrame(chain + [(900, 901)], "a long, b long"), "a", "b").collect()
+    assert {r.node: r.label for r in got} == {i: 0 for i in range(501)} | {900: 900, 901: 900}
+    assert len(got) == 503
+
+
 def _dense_pagerank(edges, damping=0.85):
     nodes = sorted({u for u, _, _ in edges} | {v for _, v, _ in edges})
     idx = {n: i for i, n in enumerate(nodes)}

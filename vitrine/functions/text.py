@@ -31,3 +31,8 @@ def normalise_terms(text: str | None) -> list[str] | None:
 def search_terms(texts: pd.Series) -> pd.Series:
     """Normalised search terms of each text (null stays null)."""
     return texts.map(normalise_terms)
+
+
+def trimmed(column: Column) -> Column:
+    """Text without its outer white space of any kind (tabs, line ends and Unicode spaces included)."""
+    return F.regexp_replace(column, r"(?U)^\s+|\s+$", "")

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import trimmed
 from vitrine.operators.sequences import global_position
 from vitrine.session import shared_dir
 
@@ -29,42 +30,57 @@ def customer_identifiers(customers: DataFrame) -> DataFrame:
     device = customers.where(F.col("device_id").isNotNull()).select(
         "customer_id", F.concat(F.lit("device:"), F.col("device_id")).alias("identifier"))
     email = customers.where(F.col("email").isNotNull()).select(
-        "customer_id", F.concat(F.lit("email:"), F.lower(F.trim(F.col("email")))).alias("identifier"))
+        "customer_id", F.concat(F.lit("email:"), F.lower(trimmed(F.col("email")))).alias("identifier"))
     return device.unionByName(email).distinct()
 
 
+def star_components(pairs: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, label) for every node of the links ``left`` - ``right``: the least node it can reach.
+
+    Alternating star operations (Kiveris et al., 2014): links are kept as
+    (node, smaller peer). A round first re-links each node to the least peer
+    of its peers, then links all peers of a node to the least of them. The
+    longest path shrinks geometrically, so the number of rounds grows with the
+    logarithm of a chain's length, and a finished component is one star. No
+    limit is set on the rounds: it ends when a round leaves the links as they
+    were. Each round's links are checkpointed, so the plan stays short.
+    """
+    node, peer = F.greatest(left, right).alias("node"), F.least(left, right).alias("peer")
+    links = _checkpoint(pairs.select(node, peer).where(F.col("node") != F.col("peer")).distinct())
+    state = _fingerprint(links)
+    while state[0]:
+        least = links.groupBy(F.col("node").alias("peer")).agg(F.min("peer").alias("up"))
+        links = (links.join(least, "peer", "left")
+                 .select("node", F.coalesce("up", "peer").alias("peer")))
+        least = links.groupBy("node").agg(F.min("peer").alias("up"))
+        among_peers = (links.distinct().join(least, "node").where(F.col("peer") != F.col("up"))
+                       .select(F.col("peer").alias("node"), F.col("up").alias("peer")))
+        links = _checkpoint(among_peers.unionByName(least.withColumnRenamed("up", "peer")).distinct())
+        before, state = state, _fingerprint(links)
+        if state == before:
+            break
+    return links.withColumnRenamed("peer", "label").unionByName(
+        links.select(F.col("peer").alias("node"), F.col("peer").alias("label")).distinct())
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and the exclusive-or of their hashes, to see whether a round changed them."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "peer"))).first())
+
+
 def connected_components(links: DataFrame, members: DataFrame, node: str = "customer_id",
-                         via: str = "identifier", max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+                         via: str = "identifier") -> DataFrame:
     """Label each node with the least node reachable through shared ``via`` values.
 
-    Works on the bipartite node-identifier graph, so nodes sharing one
-    identifier are never paired up: each round takes, per identifier, the
-    least label of its nodes, and per node the least label of its
-    identifiers. A hot identifier is one group in a partially aggregated
-    ``groupBy`` and one skewed key in a join that adaptive execution splits.
-    Stops when no label changes.
+    Nodes sharing one ``via`` value are linked to the least of them, never to
+    each other, so a hot value costs one link per node.
     """
-    labels = members.select(node).distinct().withColumn("label", F.col(node))
-    labels = _checkpoint(labels)
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        via_labels = links.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label"))
-        proposed = links.join(via_labels, via).groupBy(node).agg(F.min("via_label").alias("proposed"))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed")))
-        if round_no % checkpoint_every == 0:
-            updated = _checkpoint(updated)
-        else:
-            updated = updated.cache()
-        changed = updated.where("changed").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
-    return labels
+    links = _checkpoint(links)
+    least = links.groupBy(via).agg(F.min(node).alias("_least"))
+    labels = star_components(links.join(least, via).select(node, "_least"), node, "_least")
+    return (members.select(node).distinct()
+            .join(labels.withColumnRenamed("node", node), node, "left")
+            .select(node, F.coalesce("label", node).alias("label")))
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
