@@ -9,7 +9,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vitrine.llm.byte_bpe import SPLIT_PATTERN, byte_bpe, decode_documents, encode_documents, read_ranks
+from vitrine.llm.byte_bpe import (SPLIT_PATTERN, byte_bpe, decode_documents, decode_ids, encode_documents, read_ranks,
+                                  token_table)
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(RANKS), special_tokens={})
@@ -24,7 +25,7 @@ def test_ids_equal_plain_merging(text):
     bpe = byte_bpe(RANKS)
     ids = bpe.encode(text)
     assert np.frombuffer(ids, "<u4").tolist() == LIBRARY.encode_ordinary(text)
-    assert bpe.decode(ids) == text.encode()
+    assert decode_ids(ids, token_table(RANKS)) == text.encode()
 
 
 def test_long_runs():

@@ -28,18 +28,19 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from vitrine.llm.corpus import slices
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteBPE:
-    """Encoder and decoder for one table of ranks (token bytes to id; lower ids merge first).
+    """Encoder for one table of ranks (token bytes to id; lower ids merge first).
 
     ``remembered`` bounds the pieces of text, and the token pairs, that are kept.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 400_000):
         self.ranks = ranks
-        self.tokens = {i: token for token, i in ranks.items()}
         # \s is the White_Space property here; Python's str also counts four control characters
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
         self.remembered = remembered
@@ -117,9 +118,6 @@ class ByteBPE:
         get, new = self.known.get, self._encode_new
         return b"".join([get(piece) or new(piece) for piece in self.pieces(text)])
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """A rank file: one token per line, its bytes in base64, a space, and its id."""
@@ -133,12 +131,22 @@ def byte_bpe(path: str) -> ByteBPE:
     return ByteBPE(read_ranks(path))
 
 
+@cache
+def token_table(path: str) -> dict[int, bytes]:
+    """The bytes of each id."""
+    return {i: token for token, i in read_ranks(path).items()}
+
+
+def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode_documents(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """The rows with ``ids`` (binary, little-endian unsigned 32-bit) in place of ``text``."""
     names = docs.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             bpe = byte_bpe(ranks_file)
             encoded = pa.array([bpe.encode(x.as_py() or "") for x in batch.column(names.index(text))], pa.binary())
             yield pa.RecordBatch.from_arrays([encoded if name == text else column for name, column in
@@ -153,9 +161,9 @@ def decode_documents(encoded: DataFrame, ranks_file: str, ids: str = "ids", text
     names = encoded.columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bpe = byte_bpe(ranks_file)
-            data = [bpe.decode(x.as_py() or b"") for x in batch.column(names.index(ids))]
+        for batch in slices(batches):
+            tokens = token_table(ranks_file)
+            data = [decode_ids(x.as_py() or b"", tokens) for x in batch.column(names.index(ids))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=[*names, text])
 
     return encoded.mapInArrow(decode, f"{_schema(encoded, {})}, `{text}` binary")

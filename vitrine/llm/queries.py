@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.byte_bpe import decode_documents, encode_documents
 from vitrine.llm.corpus import read_table
+from vitrine.llm.language_spans import LanguageModel, held_out, label_languages
 from vitrine.llm.near_duplicates import near_duplicate_groups
+from vitrine.llm.secret_scan import RandomStrings, find_secrets
+from vitrine.llm.text_fingerprints import compare_with_edits, hex_digits
 from vitrine.llm.token_records import read_token_records, write_token_records
 from vitrine.session import run_folder
 
@@ -28,7 +31,7 @@ def token_record_digests(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over four-word shingles and its group of documents within four bits."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), words_each=4, max_bits=4).select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", hex_digits("bits").alias("fingerprint"), "component_id")
 
 
 def digest_byte_tokens(docs: DataFrame) -> DataFrame:
@@ -43,3 +46,30 @@ def digest_byte_tokens(docs: DataFrame) -> DataFrame:
 def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level token counts of all documents, with digests of the ids and of the text decoded from them."""
     return digest_byte_tokens(read_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents: counts of the known patterns, a digest of their spans, and all spans."""
+    docs = read_table(spark, folder, "documents")
+    found = find_secrets(docs, RandomStrings.train(docs))
+    known = F.filter("spans", lambda span: span.kind != "random")
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [F.size(F.filter("spans", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(written(known).cast("binary"), 256).alias("base_sha256"),
+                        written("spans").alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of three in four of them."""
+    docs = read_table(spark, folder, "documents")
+    labelled = label_languages(docs, LanguageModel.train(docs.where(~held_out())))
+    return labelled.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "lang_spans")
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike each document's fingerprint is to that of an edited copy and of the next document."""
+    return compare_with_edits(read_table(spark, folder, "documents"))

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.corpus import locate
+from vitrine.llm.corpus import locate, slices
 from vitrine.llm.crc32c import crc32c, masked
 from vitrine.session import join_path
 
@@ -49,7 +49,7 @@ class WordTokenizer:
     characters each.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_file(path)
@@ -119,9 +119,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         out, offset, before = None, 0, 0
         name = f"{uuid.uuid4().hex}.records"
         try:
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
+            for batch in slices(batches):
                 if out is None:
                     system, path = locate(data)
                     system.create_dir(path, recursive=True)
