@@ -7,13 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.benchmark_leaks import find_leaks
 from vitrine.llm.byte_bpe import decode_documents, encode_documents
 from vitrine.llm.corpus import read_table
 from vitrine.llm.language_spans import LanguageModel, held_out, label_languages
 from vitrine.llm.near_duplicates import near_duplicate_groups
 from vitrine.llm.secret_scan import RandomStrings, find_secrets
+from vitrine.llm.shared_lines import remove_shared_lines
 from vitrine.llm.text_fingerprints import compare_with_edits, hex_digits
 from vitrine.llm.token_records import read_token_records, write_token_records
+from vitrine.llm.weak_quality import QualityModel, score_quality
+from vitrine.llm.web_archive import read_archives, write_archives
 from vitrine.session import run_folder
 
 
@@ -73,3 +77,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How alike each document's fingerprint is to that of an edited copy and of the next document."""
     return compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back, and list the records."""
+    out = run_folder(spark, "web-archives")
+    archives = write_archives(read_table(spark, folder, "pages"), out)
+    return read_archives(archives, out).where("is_last").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that many sources share."""
+    return remove_shared_lines(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a scorer that learned from overlapping heuristics, and whether to keep it."""
+    docs = read_table(spark, folder, "documents")
+    return score_quality(docs, QualityModel.train(docs)).select("doc_id", "quality", "keep")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents contain, whole or lightly edited."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
