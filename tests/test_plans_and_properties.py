@@ -76,3 +76,9 @@ def test_event_time_parsing_agrees_with_sql(spark):
     want = dict(con.execute(f"SELECT i, {EVENT_TS_SQL} FROM t").fetchall())
     assert any(v is not None for v in want.values()) and any(v is None for v in want.values())
     assert got == want
+
+
+def test_click_reports_read_only_their_columns(spark, sf0001):
+    plan = jobs.session_funnel_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    read = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {field.split(":")[0] for field in read.split(",")} == {"session_id", "event_name", "event_id", "received_at"}

@@ -15,7 +15,7 @@ import argparse
 import sys
 
 from vitrine.plans import ingest, jobs
-from vitrine.plans.refresh import LAYERS, RefreshSettings, refresh
+from vitrine.plans.refresh import DEFAULT_BRONZE, DEFAULT_FRACTIONS, DEFAULT_SEED, LAYERS, RefreshSettings, refresh
 from vitrine.session import build_session
 
 
@@ -27,6 +27,19 @@ def _job(name: str):
     raise SystemExit(f"unknown report: {name}")
 
 
+def _settings(args: argparse.Namespace) -> RefreshSettings:
+    """The sampling and file counts of one refresh; later fractions override earlier ones."""
+    fractions, bronze = dict(DEFAULT_FRACTIONS), dict(DEFAULT_BRONZE)
+    for given in args.fraction:
+        table, _, share = given.rpartition("=")
+        if table and table not in fractions:
+            raise SystemExit(f"unknown table: {table}")
+        fractions.update({name: float(share) for name in ([table] if table else fractions)})
+    if args.bronze_files:
+        bronze.update({name: ("files", args.bronze_files) for name, (kind, _) in bronze.items() if kind == "files"})
+    return RefreshSettings(fractions, args.seed, bronze)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="vitrine")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -35,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("root")
     r.add_argument("--resume", action="store_true")
     r.add_argument("--layers", default=",".join(LAYERS))
+    r.add_argument("--fraction", action="append", default=[], metavar="TABLE=SHARE",
+                   help="share of a source table to sample, or of all tables if only a number is given")
+    r.add_argument("--seed", type=int, default=DEFAULT_SEED, help="sampling seed")
+    r.add_argument("--bronze-files", type=int, help="files of each bronze table that isn't split by a column")
     p = sub.add_parser("report", help="run one report over the source tables")
     p.add_argument("name")
     p.add_argument("source")
@@ -43,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(app_name=f"vitrine-{args.command}")
     if args.command == "refresh":
-        rows = refresh(spark, args.source, args.root, RefreshSettings(),
+        rows = refresh(spark, args.source, args.root, _settings(args),
                        run_layers=tuple(args.layers.split(",")), resume=args.resume)
         for layer, table, count, rebuilt in rows:
             print(f"{layer}/{table}\t{count}\t{'rebuilt' if rebuilt else 'kept'}")

@@ -184,7 +184,8 @@ def customer_engagement(events: DataFrame, transactions: DataFrame, customers: D
                     .join(sessions, "session_id")
                     .groupBy("customer_id")
                     .agg(F.sum(rows).alias("total_sessions"),
-                         F.sum(F.when(has_duration, rows * F.col("session_duration"))).alias("duration_sum"),
+                         F.sum(F.when(has_duration, rows.cast("decimal(20,0)") * F.col("session_duration")))
+                         .alias("duration_sum"),
                          F.sum(F.when(has_duration, rows)).alias("duration_n"),
                          F.sum(w * F.col("clicks")).alias("total_clicks"),
                          F.sum(w * F.col("quantity_sum")).alias("qty_sum"),

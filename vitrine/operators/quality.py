@@ -31,13 +31,13 @@ def transaction_dedupe(transactions: DataFrame) -> DataFrame:
 def click_event_dedupe(events: DataFrame) -> DataFrame:
     """One row per event_id: the first delivery by received_at; event_id comes first.
 
-    Rows tied on (event_id, received_at) are copies, so taking the least
-    whole row among the earliest deliveries is exact and deterministic.
+    Rows tied on (event_id, received_at) are copies, so each column can be
+    taken from the earliest delivery by itself. A report that goes on with a
+    few columns then reads, shuffles and sorts only those.
     """
-    others = [c for c in events.columns if c not in ("event_id", "received_at")]
-    first = F.min(F.struct(F.col("received_at"), *[F.col(c) for c in others])).alias("first")
-    return (events.groupBy("event_id").agg(first)
-            .select("event_id", *[F.col(f"first.{c}").alias(c) for c in events.columns if c != "event_id"]))
+    return events.groupBy("event_id").agg(*[
+        F.min("received_at").alias(c) if c == "received_at" else F.min_by(c, "received_at").alias(c)
+        for c in events.columns if c != "event_id"])
 
 
 def customer_duplicate_report(customers: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import trimmed
 from vitrine.operators.quality import failed, paid, transaction_dedupe
 from vitrine.operators.sequences import time_bucket, top_k_per_group, with_predecessor
 from vitrine.session import materialize
@@ -297,7 +298,7 @@ def _lines_per_customer(transactions: DataFrame) -> DataFrame:
 def customer_city_revenue_rollup(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Line revenue by country and normalised city, with country subtotals and a grand total."""
     people = customers.select("customer_id", F.col("home_country").alias("country"),
-                              F.lower(F.trim(F.col("home_location"))).alias("city"))
+                              F.lower(trimmed(F.col("home_location"))).alias("city"))
     per_customer = (_lines_per_customer(transactions).join(people, "customer_id")
                     .groupBy("country", "city", "customer_id")
                     .agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue")))
@@ -460,7 +461,7 @@ GROUP BY 1, 2
 """
 
 CUSTOMER_CITY_REVENUE_ROLLUP_SQL = """
-WITH j AS (SELECT c.home_country AS country, lower(trim(c.home_location)) AS city, t.customer_id,
+WITH j AS (SELECT c.home_country AS country, lower(regexp_replace(c.home_location, '^\s+|\s+$', '', 'g')) AS city, t.customer_id,
                   t.quantity * t.item_price AS rev
            FROM shop_transactions t JOIN shop_customers c ON t.customer_id = c.customer_id)
 SELECT country, city, CAST(grouping(country) + grouping(city) AS INTEGER) AS level, count(*) AS lines,

@@ -91,9 +91,11 @@ def global_position(df: DataFrame, order: list[Column], out: str = "position", p
 
     Rows are range-partitioned by the order, numbered within each range, and
     offset by the sizes of the ranges before it (a table of one row per range).
+    The ranged rows are stored once: ranges are drawn from a sample, and a
+    second run could draw others.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()), "ranges")
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(

@@ -19,6 +19,7 @@ from vitrine.functions.text import normalise_terms, search_terms, space_tokens
 from vitrine.functions.times import parse_event_time
 from vitrine.operators.quality import click_event_dedupe
 from vitrine.operators.sequences import top_k_per_group
+from vitrine.session import materialize
 
 
 def word_count(df: DataFrame, column: str = "search_keywords") -> DataFrame:
@@ -95,7 +96,7 @@ def approx_heavy_search_terms(events: DataFrame, support: float = 0.001, error:
     capacity = int(round(2 / error))
     summaries = (_search_events(events).select("search_keywords")
                  .mapInPandas(_summarise(capacity), "term string, count long, is_total boolean"))
-    merged = summaries.groupBy("term", "is_total").agg(F.sum("count").alias("count"))
+    merged = materialize(summaries.groupBy("term", "is_total").agg(F.sum("count").alias("count")), "heavy-terms")
     total = merged.where("is_total").select(F.sum("count")).scalar()
     threshold = (F.lit(support) - F.lit(error / 2)) * total
     return (merged.where(~F.col("is_total"))
