@@ -61,10 +61,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("spans", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}")
-              for kind in ("assign", "access", "hex")]
-    return found.select("doc_id", *counts, F.sha2(written(known).cast("binary"), 256).alias("base_sha256"),
-                        written("spans").alias("spans"))
+    def number(kind):
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(written(known).cast("binary"), 256).alias("base_sha256"), written("spans").alias("spans"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
