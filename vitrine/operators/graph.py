@@ -7,8 +7,6 @@ short and a lost executor recomputes only from the last checkpoint.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +96,7 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def pagerank(edges: DataFrame, src: str = "from_product", dst: str = "to_product", weight: str = "steps",
-             damping: float = 0.85, tolerance: float = 1e-10,
+             damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 400,
              check_every: int = 10, broadcast_nodes: int = 2_000_000) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
@@ -136,7 +134,7 @@ def pagerank(edges: DataFrame, src: str = "from_product", dst: str = "to_product
         x = _checkpoint(step(spark.createDataFrame([], "node " + nodes.schema["node"].dataType.simpleString()
                                                    + ", x double")))
         last_checked = x
-        for round_no in count(2):  # converges, as each round shrinks the error by the damping
+        for round_no in range(2, max_rounds + 1):
             x = step(x)
             if round_no % check_every == 0:
                 x = _checkpoint(x)
@@ -147,6 +145,8 @@ def pagerank(edges: DataFrame, src: str = "from_product", dst: str = "to_product
                 last_checked = x
                 if change.delta <= tolerance * (change.total + n):
                     break
+        else:
+            raise RuntimeError(f"ranks still change after {max_rounds} rounds")
         x = _checkpoint(x)
     finally:
         links.unpersist()
