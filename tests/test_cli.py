@@ -7,6 +7,7 @@ import os
 from vitrine import cli
 from vitrine.plans import jobs
 from vitrine.plans.tables import LakeTables
+from vitrine.sources.csv import read_csv_inferred
 
 
 def test_report_writes_parquet(spark, sf0001, scratch):
@@ -16,6 +17,13 @@ def test_report_writes_parquet(spark, sf0001, scratch):
     assert [r.step for r in rows] == ["visit", "browse", "cart", "booking"]
 
 
+def test_report_replaces_an_earlier_csv_result(spark, sf0001, scratch):
+    out = os.path.join(scratch, "funnel")
+    for _ in range(2):
+        assert cli.main(["report", "session_funnel", sf0001, out, "--csv", "--overwrite"]) == 0
+    assert read_csv_inferred(spark, out).count() == 4
+
+
 def test_refresh_runs_the_given_layers(spark, sf0001, scratch, capsys):
     assert cli.main(["refresh", sf0001, os.path.join(scratch, "lake"), "--layers", "sample"]) == 0
     lines = capsys.readouterr().out.strip().splitlines()

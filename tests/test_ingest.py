@@ -6,11 +6,13 @@ import math
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.compare import assert_same_rows, normalised_rows
 from vitrine.operators import catalog, gold, sampling
-from vitrine.plans import ingest
-from vitrine.sources.csv import export_single_csv, read_csv_by_header
+from vitrine.plans import ingest, layers
+from vitrine.plans.tables import LakeTables
+from vitrine.sources.csv import export_single_csv, read_csv_by_header, read_csv_inferred, write_csv
 from vitrine.sources.tables import read_source
 
 
@@ -50,6 +52,28 @@ def test_export_is_one_file_and_round_trips(spark, scratch):
     assert _bag(back) == _bag(df)
 
 
+def test_csv_keeps_text_that_looks_like_the_null_marker(spark, scratch):
+    # made-up rows for the test
+    df = spark.createDataFrame([(None,), ("\\N",), ("\\\\N",), ("\\",), ("N",), ("",)], "a string")
+    write_csv(df, scratch + "/t")
+    assert _bag(read_csv_by_header(spark, scratch + "/t", df.schema)) == _bag(df)
+
+
+def test_csv_binds_each_file_by_its_own_header(spark, scratch):
+    # made-up rows for the test; the second file has another column order and an extra column
+    write_csv(spark.createDataFrame([("x", "y")], "a string, b string"), scratch + "/in/1")
+    write_csv(spark.createDataFrame([("q", "r", "s")], "b string, extra string, a string"), scratch + "/in/2")
+    back = read_csv_by_header(spark, scratch + "/in/*", T.StructType().add("a", "string").add("b", "string"))
+    assert sorted(tuple(r) for r in back.collect()) == [("s", "q"), ("x", "y")]
+
+
+def test_overwritten_csv_folder_holds_only_the_new_rows(spark, scratch):
+    write_csv(spark.range(50).repartition(5), scratch + "/t")
+    write_csv(spark.range(3), scratch + "/t", mode="overwrite")
+    back = read_csv_inferred(spark, scratch + "/t")
+    assert sorted(r.id for r in back.collect()) == [0, 1, 2] and back.schema["id"].dataType == T.IntegerType()
+
+
 def test_sample_by_session_key_matches_sql(spark, odd):
     assert_same_rows(ingest.sample_by_session_key_job(spark, odd), sampling.SAMPLE_BY_SESSION_KEY_SQL, odd)
 
@@ -72,11 +96,26 @@ def test_bronze_by_column_keeps_the_bag_and_prunes(spark, odd):
     back = ingest.bronze_by_column_job(spark, odd)
     src = read_source(spark, odd, "shop_products")
     assert back.columns == src.columns and _bag(back) == _bag(src)
-    plan = back.where(F.col("season") == " Summer")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "Summer" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)  # the default cuts the filters short
+    try:
+        plan = back.where(F.col("season") == " Summer")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "Summer" in plan.split("PartitionFilters: ")[1].split("PushedFilters: ")[0]
     assert back.where(F.col("season").isNull()).count() == src.where(F.col("season").isNull()).count()
 
 
+def test_folder_split_keeps_empty_text_apart_from_null(spark, scratch):
+    # made-up seasons for the test
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "="), (4, "=="), (5, "Summer")], "id long, season string")
+    lake = LakeTables(spark, scratch)
+    layers.land_bronze(lake, df, "t", split_by="season")
+    back = lake.read("bronze/t")
+    assert _bag(back) == _bag(df)
+    assert [r.id for r in back.where("season = ''").collect()] == [1]
+    assert len({name.split("/")[-2] for name in back.inputFiles()}) == 5
+
+
 def test_gold_csv_export_round_trips(spark, odd):
     assert_same_rows(ingest.gold_csv_export_job(spark, odd), gold.GOLD_CUSTOMER_ORDERS_SQL, odd)
 
@@ -133,6 +172,33 @@ def test_catalog_upsert_replaces_and_is_idempotent(spark, odd):
     assert _bag(once.join(fed, "id", "left_anti")) == _bag(untouched)
 
 
+def test_applied_feeds_are_not_undone_by_older_ones(spark, scratch):
+    def feed(name, season):  # made-up feed file for the test
+        return spark.createDataFrame([(name, 1, "id,season"), (name, 2, f"7,{season}"), (name, 3, "x,bad")],
+                                     "file_name string, line_no long, line string") \
+            .withColumn("feed_date", F.lit(name[:10]).cast("date"))
+
+    lake = LakeTables(spark, scratch)
+    lake.write(spark.createDataFrame([(7, "Fall"), (7, "Winter"), (8, None)], "id long, season string").select(
+        *[F.col(c) if c in ("id", "season") else F.lit(None).cast("int" if c == "year" else "string").alias(c)
+          for c in catalog.PRODUCT_COLUMNS]), "catalog/product")
+    older, newer = feed("2024-01-01.csv", "Spring"), feed("2024-01-02.csv", "Summer")
+    assert ingest.apply_catalog_feed(lake, older, "older")
+    assert ingest.apply_catalog_feed(lake, newer, "newer")
+    assert not ingest.apply_catalog_feed(lake, older, "older")
+    assert ingest.apply_catalog_feed(lake, older, "older, delivered again")
+    assert _bag(lake.read("catalog/product").select("id", "season")) == _bag(
+        spark.createDataFrame([(7, "Summer"), (8, None)], "id long, season string"))
+    assert lake.read(ingest.QUARANTINE).count() == 2
+
+
+def test_quarantine_is_kept_across_runs(spark, odd, sf0001, scratch):
+    first = {tuple(r) for r in ingest.catalog_feed_quarantine_job(spark, odd, scratch).collect()}
+    ingest.catalog_feed_parse_job(spark, sf0001, scratch)
+    places = {(r.file_name, r.line_no) for r in LakeTables(spark, scratch).read(ingest.QUARANTINE).collect()}
+    assert first and {(r[0], r[2]) for r in first} <= places
+
+
 def test_catalog_upsert_job(spark, odd):
     out = ingest.product_catalog_upsert_job(spark, odd)
     assert out.columns == catalog.PRODUCT_COLUMNS and out.count() > 0

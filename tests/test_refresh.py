@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows
 from vitrine.operators import gold
 from vitrine.plans.refresh import RefreshSettings, refresh
 from vitrine.plans.tables import LakeTables
+from vitrine.sources.csv import write_csv
 from vitrine.sources.tables import read_source
 
 
@@ -23,6 +24,14 @@ def test_refresh_at_fraction_one_equals_direct_gold(spark, odd, scratch):
     assert_same_rows(lake.read("gold/user_stream_click"), gold.GOLD_CUSTOMER_ENGAGEMENT_SQL, odd)
 
 
+def test_sources_may_be_csv(spark, sf0001, scratch):
+    for name in RefreshSettings().fractions:
+        write_csv(read_source(spark, sf0001, name), f"{scratch}/csv/{name}.csv")
+    settings = RefreshSettings(fractions={t: 1.0 for t in RefreshSettings().fractions})
+    from_csv = refresh(spark, scratch + "/csv", scratch + "/lake", settings)
+    assert from_csv == refresh(spark, sf0001, scratch + "/lake2", settings)
+
+
 def test_default_fractions_sample_the_big_tables(spark, sf001, scratch):
     report = {(layer, t): n for layer, t, n, _ in refresh(spark, sf001, scratch, RefreshSettings(),
                                                           run_layers=("sample",))}

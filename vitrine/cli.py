@@ -6,7 +6,8 @@ Commands:
   layers in order (with ``--resume``, only tables whose inputs changed or that never committed);
 - ``report NAME SOURCE OUTPUT`` runs one report job (a ``*_job`` function of
   ``vitrine.plans.jobs`` or ``vitrine.plans.ingest``, named without the suffix) over the whole
-  source tables and writes its result as Parquet to OUTPUT.
+  source tables and writes its result to OUTPUT, as Parquet or with ``--csv`` as CSV files;
+  ``--overwrite`` replaces an earlier result.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import sys
 from vitrine.plans import ingest, jobs
 from vitrine.plans.refresh import DEFAULT_BRONZE, DEFAULT_FRACTIONS, DEFAULT_SEED, LAYERS, RefreshSettings, refresh
 from vitrine.session import build_session
+from vitrine.sources.csv import write_csv
 
 
 def _job(name: str):
@@ -56,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("name")
     p.add_argument("source")
     p.add_argument("output")
+    p.add_argument("--csv", action="store_true", help="write CSV files with headers")
+    p.add_argument("--overwrite", action="store_true", help="replace OUTPUT if it exists")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"vitrine-{args.command}")
@@ -65,7 +69,11 @@ def main(argv: list[str] | None = None) -> int:
         for layer, table, count, rebuilt in rows:
             print(f"{layer}/{table}\t{count}\t{'rebuilt' if rebuilt else 'kept'}")
     else:
-        _job(args.name)(spark, args.source).write.mode("errorifexists").parquet(args.output)
+        result, mode = _job(args.name)(spark, args.source), "overwrite" if args.overwrite else "errorifexists"
+        if args.csv:
+            write_csv(result, args.output, mode)
+        else:
+            result.write.mode(mode).parquet(args.output)
     return 0
 
 

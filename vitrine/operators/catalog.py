@@ -4,7 +4,9 @@ Feed files arrive as lines (file_name, feed_date, line_no, line); line 1 of a
 file is its header. Lines are split once, joined to their file's header (one
 row per file, a small side that grows by one row per file) and bound to the
 product columns by header name in the JVM. Every body line ends up either in
-the parsed rows or in quarantine with its first failing reason.
+the parsed rows or in quarantine with its first failing reason. Jobs that need
+both store the result of ``check_feed_lines`` and take them from there, so
+lines are split once.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ def feed_headers(lines: DataFrame) -> DataFrame:
                         split_csv_line(text).getField("fields").alias("header")))
 
 
-def _validated(lines: DataFrame) -> DataFrame:
+def check_feed_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty body lines with their fields as text and the first reason they fail, or null."""
     body = lines.where((F.col("line_no") > 1) & (F.length("line") > 0))
     split = body.withColumn("_s", split_csv_line(F.col("line")))
     headers = feed_headers(lines).select("file_name", "header")
@@ -52,19 +55,29 @@ def _validated(lines: DataFrame) -> DataFrame:
     return rows.select("file_name", "feed_date", "line_no", "line", reason.alias("reason"), *values)
 
 
-def catalog_feed_parse(lines: DataFrame) -> DataFrame:
-    """Valid feed body lines as typed product rows, bound by each file's own header."""
-    valid = _validated(lines).where(F.col("reason").isNull())
+def valid_rows(checked: DataFrame) -> DataFrame:
+    """The valid lines among checked ones, as typed product rows."""
+    valid = checked.where(F.col("reason").isNull())
     typed = [F.col("id").cast("long").alias("id")] + [
         F.col(c).try_cast("int").alias(c) if c == "year" else F.col(c)
         for c in PRODUCT_COLUMNS if c != "id"]
     return valid.select("file_name", "feed_date", "line_no", *typed)
 
 
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The lines among checked ones that failed, with the first reason."""
+    return (checked.where(F.col("reason").isNotNull())
+            .select("file_name", "feed_date", "line_no", "line", "reason"))
+
+
+def catalog_feed_parse(lines: DataFrame) -> DataFrame:
+    """Valid feed body lines as typed product rows, bound by each file's own header."""
+    return valid_rows(check_feed_lines(lines))
+
+
 def catalog_feed_quarantine(lines: DataFrame) -> DataFrame:
     """Non-empty body lines that fail validation, with the first reason."""
-    return (_validated(lines).where(F.col("reason").isNotNull())
-            .select("file_name", "feed_date", "line_no", "line", "reason"))
+    return rejected_lines(check_feed_lines(lines))
 
 
 def feed_schema_drift(lines: DataFrame) -> DataFrame:
@@ -82,11 +95,11 @@ def feed_schema_drift(lines: DataFrame) -> DataFrame:
 
 
 def newest_feed_rows(parsed: DataFrame) -> DataFrame:
-    """For each id, the feed row with the greatest (feed_date, file_name, line_no)."""
-    newest = F.max(F.struct("feed_date", "file_name", "line_no", *[c for c in PRODUCT_COLUMNS if c != "id"]))
-    return (parsed.groupBy("id").agg(newest.alias("n"))
-            .select("id", *[F.col(f"n.{c}").alias(c) for c in PRODUCT_COLUMNS if c != "id"])
-            .select(*PRODUCT_COLUMNS))
+    """For each id, the feed row with the greatest (feed_date, file_name, line_no), with that position."""
+    place = ["feed_date", "file_name", "line_no"]
+    values = [c for c in PRODUCT_COLUMNS if c != "id"]
+    newest = F.max(F.struct(*place, *values))
+    return parsed.groupBy("id").agg(newest.alias("n")).select("id", *[f"n.{c}" for c in values + place])
 
 
 def product_catalog_upsert(products: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -94,7 +107,7 @@ def product_catalog_upsert(products: DataFrame, parsed: DataFrame) -> DataFrame:
 
     Applying the same feed again gives the same catalogue.
     """
-    newest = newest_feed_rows(parsed)
+    newest = newest_feed_rows(parsed).select(*PRODUCT_COLUMNS)
     untouched = products.select(*PRODUCT_COLUMNS).join(newest.select("id"), "id", "left_anti")
     return untouched.unionByName(newest)
 

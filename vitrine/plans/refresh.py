@@ -90,7 +90,7 @@ def refresh(spark: SparkSession, source_dir: str, root: str, settings: RefreshSe
         for t in sources:
             fraction = settings.fractions[t]
             fp = layers.fingerprint("sample", t, fraction, settings.seed,
-                                    source_fingerprint(spark, source_path(source_dir, t)))
+                                    source_fingerprint(spark, source_path(spark, source_dir, t)))
             step("sample", t, fp, lambda fp_, t=t, fraction=fraction: lake.write(
                 bernoulli_sample(read_source(spark, source_dir, t), fraction, settings.seed),
                 f"sample/{t}", fingerprint=fp_))

@@ -20,12 +20,30 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.session import join_path
 
 
+def folder_value(text: Column) -> Column:
+    """Text as a folder split stores it: Spark writes null and empty text alike, so empty text becomes ``=``.
+
+    Values made of ``=`` alone get one more, which keeps all values distinct.
+    """
+    return F.when(text.rlike(r"\A=*\z"), F.concat(text, F.lit("="))).otherwise(text)
+
+
+def value_of_folder(text: Column) -> Column:
+    """The text that ``folder_value`` stored; filters on it still prune folders."""
+    return F.when(text.rlike(r"\A=+\z"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
+def _split_texts(schema: T.StructType, partition_by: list[str]) -> list[str]:
+    return [c for c in partition_by if isinstance(schema[c].dataType, T.StringType)]
+
+
 class LakeTables:
     """Commit and read tables under one root folder."""
 
@@ -92,15 +110,16 @@ class LakeTables:
     # -- write and read ----------------------------------------------------
     def write(self, df: DataFrame, name: str, fmt: str = "parquet", files: int | None = None,
               partition_by: list[str] | None = None, fingerprint: str | None = None,
-              options: dict | None = None) -> dict:
+              options: dict | None = None, notes: dict | None = None) -> dict:
         """Write ``df`` as the new version of ``name`` and commit it.
 
         ``files`` spreads rows round-robin over that many files
         (``repartition(n)``); ``partition_by`` splits the table into one folder
-        per value. The row count is read back from the committed data.
+        per value. ``notes`` are kept in the commit record.
         """
         data_dir = self.new_data_dir(name)
-        out = df.repartition(files) if files else df
+        out = df.withColumns({c: folder_value(F.col(c)) for c in _split_texts(df.schema, partition_by or [])})
+        out = out.repartition(files) if files else out
         writer = out.write.mode("errorifexists").format(fmt)
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
@@ -116,7 +135,7 @@ class LakeTables:
             "partition_by": partition_by or [],
             "fingerprint": fingerprint,
             "options": options or {},
-        }
+        } | (notes or {})
         return self._commit(name, record)
 
     def read(self, name: str, schema=None) -> DataFrame:
@@ -139,4 +158,5 @@ def read_committed(spark: SparkSession, record: dict, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.load(record["data"])
-    return df.select(*record["columns"])
+    texts = _split_texts(df.schema, record.get("partition_by", []))
+    return df.select(*[value_of_folder(F.col(c)).alias(c) if c in texts else c for c in record["columns"]])

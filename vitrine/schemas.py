@@ -154,7 +154,3 @@ SILVER_TABLES = {
     "transaction": ("shop_transactions", SILVER_TRANSACTION, None),
     "click_stream": ("shop_click_events", SILVER_CLICK_STREAM, None),
 }
-
-
-def silver_schema(mapping) -> T.StructType:
-    return T.StructType([T.StructField(dst, typ) for _, dst, typ in mapping])

@@ -92,11 +92,6 @@ def join_path(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local helpers can use the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's file system."""
     jvm = spark.sparkContext._jvm

@@ -4,7 +4,8 @@ Spark's default CSV options lose data (microseconds, outer spaces, the
 difference between null and empty text, embedded newlines). The options here
 round-trip every value: quotes are escaped by doubling, white space is kept,
 null is written as the marker ``\\N`` while an empty string is written as
-``""``, and timestamps carry microseconds and an explicit offset. Reading
+``""``, and timestamps carry microseconds and an explicit offset. Text that
+looks like the marker gets one more backslash, taken off on reading. Reading
 with ``multiLine`` keeps quoted newlines; each file is then read by one task,
 so large tables should be written as many files.
 """
@@ -12,8 +13,11 @@ so large tables should be written as many files.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,9 +52,18 @@ READ_OPTIONS = {
 }
 
 
+def _escape_marker(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _restore_marker(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\\\\+N\z"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as lossless CSV part files with a header each."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as lossless CSV part files with a header each; mode "overwrite" replaces the folder."""
+    texts = {f.name: _escape_marker(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, T.StringType)}
+    df.withColumns(texts).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -86,15 +99,44 @@ def export_single_csv(df: DataFrame, target: str) -> str:
     return target
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files behind a path (a file, a folder or a glob), grouped by their first line.
+
+    Only that line of each file is read. Files without any line are left out.
+    """
+    def first_line(name: str) -> str | None:
+        file_path, fs = _fs(spark, name)
+        java = spark.sparkContext._jvm.java.io
+        reader = java.BufferedReader(java.InputStreamReader(fs.open(file_path), "UTF-8"))
+        try:
+            return reader.readLine()
+        finally:
+            reader.close()
+
+    names = sorted(unquote(name) for name in spark.read.text(path).inputFiles())
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for name, header in zip(names, pool.map(first_line, names)):
+            if header is not None:
+                groups.setdefault(header, []).append(name)
+    return groups
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV with a header, binding columns by header name, typed by ``schema``.
+    """Read CSV with headers, binding columns by header name, typed by ``schema``.
 
-    Columns may come in any order and extra ones are dropped; a declared
-    column missing from the header fails analysis. A field that does not
-    parse as its declared type becomes null.
+    Columns may come in any order, which may differ from file to file, and
+    extra ones are dropped; a declared column missing from a header fails
+    analysis. A field that does not parse as its declared type becomes null.
     """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
-    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    def typed(field: T.StructField) -> Column:
+        text = F.col(f"`{field.name}`")
+        value = _restore_marker(text) if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
+        return value.alias(field.name)
+
+    parts = [spark.read.options(**READ_OPTIONS).csv(names).select(*map(typed, schema.fields))
+             for names in _files_by_header(spark, path).values()]
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
