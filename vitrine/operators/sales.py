@@ -460,7 +460,7 @@ FROM i a JOIN i b ON a.booking_id = b.booking_id AND a.product_id < b.product_id
 GROUP BY 1, 2
 """
 
-CUSTOMER_CITY_REVENUE_ROLLUP_SQL = """
+CUSTOMER_CITY_REVENUE_ROLLUP_SQL = r"""
 WITH j AS (SELECT c.home_country AS country, lower(regexp_replace(c.home_location, '^\s+|\s+$', '', 'g')) AS city, t.customer_id,
                   t.quantity * t.item_price AS rev
            FROM shop_transactions t JOIN shop_customers c ON t.customer_id = c.customer_id)
