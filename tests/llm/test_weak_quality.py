@@ -28,7 +28,7 @@ def test_agrees_with_held_back_labels(spark):
     rows = scored.join(spark.read.parquet(f"{folder}/labels.parquet").withColumnRenamed("quality", "good"), "doc_id").collect()
     good, bad = ([r.keep for r in rows if r.good == label] for label in (1, 0))
     assert np.mean(good) > 0.98
-    assert np.mean(bad) < 0.5
+    assert np.mean(bad) < 0.1
 
 
 def test_odd_rows(spark):

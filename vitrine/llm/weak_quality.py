@@ -51,6 +51,7 @@ HEURISTICS = {
     "sameness": (-1.1, -0.6),  # different words for the text's length, negative: more is better
     "long_words": (7.0, 9.0),  # mean characters between spaces
     "unbroken": (0.93, 0.97),  # words without a sentence mark after them
+    "lone_marks": (0.05, 0.20),  # marks between spaces, of all words
 }
 
 
@@ -60,11 +61,14 @@ def describe(text: str) -> tuple[np.ndarray, np.ndarray]:
     words = text.lower().split()
     counts = np.bincount(data, minlength=4 + len(MARKS))
     n, letters = max(len(words), 1), max(counts[0] + counts[1], 1)
-    ends = data[:-1][data[1:] == 3]
+    space = data == 3
+    ends = data[:-1][space[1:]]
+    lone = np.count_nonzero((data[1:-1] > 3) & space[:-2] & space[2:])
     doubled = sum(map(eq, words, words[1:])) / n
     variety = len(set(words)) / n ** 0.8 if words else 1.0  # word lists grow more slowly than texts
     measures = np.array([(counts[4:].sum() - counts[SENTENCE_MARKS].sum()) / max(len(data), 1), counts[1] / letters,
-                         doubled, -variety, (len(data) - counts[3]) / n, 1 - np.isin(ends, SENTENCE_MARKS).sum() / n])
+                         doubled, -variety, (len(data) - counts[3]) / n, 1 - np.isin(ends, SENTENCE_MARKS).sum() / n,
+                         lone / n])
     triples = (data[:-2] * 0x9E3779B1 + data[1:-1] * 0x85EBCA77 + data[2:] * 0xC2B2AE3D & 0xFFFFFFFF) >> 22
     features = np.zeros(BUCKETS + 3, np.float32)
     if len(triples):
