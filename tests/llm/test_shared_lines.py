@@ -25,7 +25,7 @@ def test_only_the_first_of_each_shared_line_stays(spark):
         want = {}
         for i, text, _, _ in rows:
             kept = [line for place, line in enumerate((text or "").split("\n"))
-                    if len(line.split()) < 3 or len(sites[line.strip(" ")]) < min_sites or first[line.strip(" ")] == (i, place)]
+                    if not line.strip() or len(sites[line.strip(" ")]) < min_sites or first[line.strip(" ")] == (i, place)]
             want[i] = None if text is None else "\n".join(kept)
         docs = spark.createDataFrame(rows, "doc_id long, text string, source string, line long").repartition(6)
         got = remove_shared_lines(docs, min_sites=min_sites)
@@ -35,6 +35,14 @@ def test_only_the_first_of_each_shared_line_stays(spark):
         assert sum(r.n_lines_removed for r in rows_got) > 300
 
 
+def test_short_and_unspaced_lines_count_but_blank_ones_stay(spark):
+    shared = ["Menu", "Read more", "版权所有，未经许可不得转载本网站的任何内容。", "สงวนลิขสิทธิ์"]  # made-up page furniture
+    text = "\n".join([*shared, "", "\r", "\u3000"])
+    docs = spark.createDataFrame([(i, text, f"site{i}") for i in range(12)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in remove_shared_lines(docs).collect()}
+    assert got == {0: text} | {i: "\n\r\n\u3000" for i in range(1, 12)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert remove_shared_lines(docs).count() == 0

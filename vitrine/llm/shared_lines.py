@@ -7,11 +7,10 @@ counted exactly. Lines on at least ``min_sites`` sites are removed everywhere
 but at their first occurrence (by doc_id, then place in the text), so nothing
 is lost from the corpus as a whole.
 
-Lines are compared without outer spaces. Lines of fewer than ``min_words``
-words say too little to tell boilerplate from chance and always stay. A null
-text stays null, a null site counts as none, and a text may end up empty. Rows
-with equal doc_id are treated as one document if their texts are equal, else
-each by itself.
+Lines are compared without outer spaces; every line counts, however short, but
+for blank ones, which always stay. A null text stays null, a null site counts
+as none, and a text may end up empty. Rows with equal doc_id are treated as one
+document if their texts are equal, else each by itself.
 """
 
 from __future__ import annotations
@@ -28,14 +27,12 @@ LOG_REGISTERS = 8
 DOUBT = 3 * 1.04 / 2 ** (LOG_REGISTERS / 2)
 
 
-def text_lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
-    """(doc_id, text_hash, site, place, line): a row for each line long enough, the line as a hash."""
+def text_lines(docs: DataFrame, site: str) -> DataFrame:
+    """(doc_id, text_hash, site, place, line): a row for each line that isn't blank, the line as a hash."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(site).cast("string").alias("site"),
                         F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    line = F.trim("line")
-    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return (lines.where((F.length(line) > 0) & (spaces >= min_words - 1))
-            .select("doc_id", "text_hash", "site", "place", F.xxhash64(line).alias("line")))
+    return (lines.where(F.col("line").rlike(r"(?U)\S"))
+            .select("doc_id", "text_hash", "site", "place", F.xxhash64(F.trim("line")).alias("line")))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -61,9 +58,9 @@ def without_lines(texts: pd.Series, places: pd.Series) -> pd.Series:
     return pd.Series([None if text is None else rest(text, set(gone)) for text, gone in zip(texts, places)], dtype=object)
 
 
-def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, min_words: int = 3) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """All documents, their ``text`` without boilerplate lines; ``n_lines_removed`` says how many went."""
-    lines = text_lines(docs, site, min_words)
+    lines = text_lines(docs, site)
     shared = boilerplate_lines(lines, min_sites)
     here = F.struct("doc_id", "text_hash", "place")
     gone = (lines.join(shared, "line").where(~here.eqNullSafe(F.col("first")))
