@@ -43,6 +43,23 @@ def test_short_and_unspaced_lines_count_but_blank_ones_stay(spark):
     assert got == {0: text} | {i: "\n\r\n\u3000" for i in range(1, 12)}
 
 
+def test_long_passages_need_fewer_sites(spark):
+    # made-up passages: 51 words of one letter, half as long a line, and a short one
+    passage, line, short = " ".join("a" * 51), "b" * 50, "c" * 20
+    text = "\n".join([passage, line, short])
+
+    def left(sites):
+        docs = spark.createDataFrame([(i, text, f"site{i % sites}") for i in range(12)],
+                                     "doc_id long, text string, source string")
+        rows = {r.doc_id: r.text for r in remove_shared_lines(docs).collect()}
+        assert rows.pop(0) == text and len(set(rows.values())) == 1
+        return rows[1].split("\n")
+
+    assert left(1) == [passage, line, short]
+    assert left(2) == left(3) == [line, short]
+    assert left(4) == [short]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert remove_shared_lines(docs).count() == 0

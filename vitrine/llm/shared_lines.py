@@ -2,10 +2,16 @@
 
 For each distinct line a HyperLogLog sketch counts the sites it occurs on;
 sketches merge by aggregation, so a line on every page costs one sketch per
-task. Where the estimate is too near ``min_sites`` to be sure, the sites are
-counted exactly. Lines on at least ``min_sites`` sites are removed everywhere
-but at their first occurrence (by doc_id, then place in the text), so nothing
-is lost from the corpus as a whole.
+task. Where the estimate is too near the number of sites asked for to be sure,
+the sites are counted exactly. Lines on enough sites are removed everywhere but
+at their first occurrence (by doc_id, then place in the text), so nothing is
+lost from the corpus as a whole.
+
+The longer a line, the less likely two sites wrote it by chance, so the number
+of sites asked for falls with its length: ``min_sites`` up to ``SHORT``
+characters, half of that at twice the length, and so on down to two. With the
+default of 10, that is two sites from 100 characters on, which every passage of
+over 50 words has.
 
 Lines are compared without outer spaces; every line counts, however short, but
 for blank ones, which always stay. A null text stays null, a null site counts
@@ -25,28 +31,37 @@ from vitrine.session import materialize
 LOG_REGISTERS = 8
 #: Three standard errors of a sketch with that many registers.
 DOUBT = 3 * 1.04 / 2 ** (LOG_REGISTERS / 2)
+#: Lines of up to so many characters need the full number of sites.
+SHORT = 20
+
 
+def text_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
+    """(doc_id, text_hash, site, place, line, needed): a row for each line that isn't blank, the line as a hash.
 
-def text_lines(docs: DataFrame, site: str) -> DataFrame:
-    """(doc_id, text_hash, site, place, line): a row for each line that isn't blank, the line as a hash."""
+    ``needed`` is the number of sites from which on a line of that length is boilerplate.
+    """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(site).cast("string").alias("site"),
                         F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    line = F.trim("line")
+    by_length = F.greatest(F.ceil(F.lit(min_sites * SHORT) / F.length(line)), F.lit(2))
     return (lines.where(F.col("line").rlike(r"(?U)\S"))
-            .select("doc_id", "text_hash", "site", "place", F.xxhash64(F.trim("line")).alias("line")))
+            .select("doc_id", "text_hash", "site", "place", F.xxhash64(line).alias("line"),
+                    F.least(by_length, F.lit(min_sites)).cast("int").alias("needed")))
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """(line, first): lines on at least ``min_sites`` sites, with where each occurs first."""
+def boilerplate_lines(lines: DataFrame) -> DataFrame:
+    """(line, first): lines on at least as many sites as they need, with where each occurs first."""
     spread = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(LOG_REGISTERS)).alias("sites"),
+                                       F.min("needed").alias("needed"),
                                        F.min(F.struct("doc_id", "text_hash", "place")).alias("first"))
-    spread = spread.select("line", "first", F.hll_sketch_estimate("sites").alias("sites"))
-    common = materialize(spread.where(F.col("sites") >= min_sites * (1 - DOUBT)), "common-lines")
-    sure = F.col("sites") > min_sites * (1 + DOUBT)
+    spread = spread.select("line", "needed", "first", F.hll_sketch_estimate("sites").alias("sites"))
+    common = materialize(spread.where(F.col("sites") >= F.col("needed") * (1 - DOUBT)), "common-lines")
+    sure = F.col("sites") > F.col("needed") * (1 + DOUBT)
     counted = (lines.join(common.where(~sure).select("line"), "line", "left_semi")
                .groupBy("line", "site").agg(F.lit(1).alias("one"))
-               .groupBy("line").agg(F.count("site").alias("exact")).where(F.col("exact") >= min_sites))
+               .groupBy("line").agg(F.count("site").alias("exact")))
     return common.where(sure).select("line", "first").unionByName(
-        common.where(~sure).join(counted, "line").select("line", "first"))
+        common.where(~sure).join(counted, "line").where("exact >= needed").select("line", "first"))
 
 
 @F.pandas_udf(T.StringType())
@@ -60,8 +75,8 @@ def without_lines(texts: pd.Series, places: pd.Series) -> pd.Series:
 
 def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
     """All documents, their ``text`` without boilerplate lines; ``n_lines_removed`` says how many went."""
-    lines = text_lines(docs, site)
-    shared = boilerplate_lines(lines, min_sites)
+    lines = text_lines(docs, site, min_sites)
+    shared = boilerplate_lines(lines)
     here = F.struct("doc_id", "text_hash", "place")
     gone = (lines.join(shared, "line").where(~here.eqNullSafe(F.col("first")))
             .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
