@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.session import join_path
@@ -21,16 +21,21 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def bounded_sample(rows: DataFrame, key: str, size: int, parts: int = 8) -> DataFrame:
-    """About ``size`` rows (all, if there are fewer), chosen by a hash of ``key``, for fitting a model.
+def in_sample(rows: DataFrame, key: str, size: int) -> Column:
+    """Whether a row is one of about ``size`` (all, if there are fewer), chosen by a hash of ``key``.
 
     The choice depends only on the keys and on their number, not on how the
     table is split into files.
     """
     total = rows.count()
-    if total > size:
-        rows = rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 32)) < int(size / total * (1 << 32)))
-    return rows.repartition(parts)
+    if total <= size:
+        return F.lit(True)
+    return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 32)) < int(size / total * (1 << 32))
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int, parts: int = 8) -> DataFrame:
+    """The rows ``in_sample``, for fitting a model."""
+    return rows.where(in_sample(rows, key, size)).repartition(parts)
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:

@@ -22,8 +22,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vitrine.llm.corpus import bounded_sample, slices
+from vitrine.llm.corpus import in_sample, slices
 
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -81,22 +82,26 @@ class RandomStrings:
 
     @classmethod
     def train(cls, docs: DataFrame, sample: int = 20_000, margin: float = 0.5) -> RandomStrings:
-        """Fit both models on the strings of about ``sample`` documents."""
+        """Fit the random model on all known secrets, the other on the identifiers of about ``sample`` documents."""
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros((2, SIDE * SIDE))
-            for batch in batches:
-                for text in batch.column(0).to_pylist():
+            counts = np.zeros((2, SIDE * SIDE), np.int64)
+            for batch in slices(batches):
+                for text, sampled in zip(*(column.to_pylist() for column in batch.columns)):
                     runs = list(RUN.finditer(text or ""))
                     known = known_secrets(text or "", runs)
-                    for label, values in enumerate(([run.group() for run in other_runs(runs, known)],
+                    for label, values in enumerate(([run.group() for run in other_runs(runs, known)] if sampled else [],
                                                     [text[start:end].split("=")[-1].strip(" \"'")
                                                      for start, _, end in known])):
                         for value in values:
                             counts[label] += np.bincount(_steps(value), minlength=SIDE * SIDE)
-            yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], names=["counts"])
-
-        parts = bounded_sample(docs, "doc_id", sample).select("text").mapInArrow(count, "counts binary").collect()
-        counts = sum((np.frombuffer(row.counts) for row in parts), np.zeros(2 * SIDE * SIDE)).reshape(2, SIDE, SIDE)
+            steps = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(steps), pa.array(counts.ravel()[steps])], names=["step", "n"])
+
+        rows = docs.select("text", in_sample(docs, "doc_id", sample).alias("sampled"))
+        counts = np.zeros(2 * SIDE * SIDE)
+        for row in rows.mapInArrow(count, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).collect():
+            counts[row.step] = row.n
+        counts = counts.reshape(2, SIDE, SIDE)
         if not counts[1].sum():
             return cls(None, margin)
         # What follows a character that the strings hardly contain is judged by how common it is in them at all;
