@@ -60,6 +60,15 @@ def test_all_similar_windows_are_found(spark):
     assert kept.columns == table.columns
 
 
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # made-up questions
+    items = [(1, "哪一条河流是世界上最长的河流？"), (2, "日本で一番高い山は何ですか。"), (3, "แม่น้ำสายใดยาวที่สุดในโลก")]
+    docs = [(i, f"前文、{text}後文 and more") for i, text in items] + [(4, "这里没有任何问题，只有一段普通的文字。")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -14,13 +14,15 @@ radius lies over four standard deviations beyond.
 
 The benchmark goes to every task in parts of up to ``part_bytes`` of text, one
 pass over the documents for each part, so its size is not limited. Words are
-compared in lower case without ASCII punctuation. Items of fewer than five
+compared in lower case without ASCII punctuation; in scripts that are written
+without spaces each character counts as a word. Items of fewer than five
 words can't be told from chance and are not searched for, nor are null ones.
 A null or empty document contains nothing.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -37,8 +39,17 @@ RADIUS = 22
 BYTES = 8
 SPACES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
+#: Letters of scripts without spaces between words: Thai to Burmese, Khmer, Tai, Balinese, Javanese, kana and Han.
+UNSPACED = ("\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u3005-\u3007\u3040-\u312f\u31f0-\u31ff"
+            "\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+#: Their spaces and punctuation.
+MARKS = "\u3000-\u3004\u3008-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65"
+EITHER, LETTER, MARK = re.compile(f"[{UNSPACED}{MARKS}]"), re.compile(f"[{UNSPACED}]"), re.compile(f"[{MARKS}]")
+
 
 def split_words(text: str) -> list[bytes]:
+    if not text.isascii() and EITHER.search(text):
+        text = LETTER.sub(r" \g<0> ", MARK.sub(" ", text))
     return text.lower().encode().translate(SPACES).split()
 
 
