@@ -6,6 +6,8 @@ repeated keys) and compares the whole result with DuckDB.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.compare import assert_same_rows
@@ -59,3 +61,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+def test_events_without_arrival_time_keep_their_values(spark):
+    # made-up deliveries
+    events = spark.createDataFrame(
+        [("a", "s1", None), ("a", "s1", None), ("b", "sent again", None), ("b", "first", dt.datetime(2023, 1, 1))],
+        "event_id string, session_id string, received_at timestamp")
+    got = {r.event_id: (r.session_id, r.received_at) for r in quality.click_event_dedupe(events).collect()}
+    assert got == {"a": ("s1", None), "b": ("first", dt.datetime(2023, 1, 1))}

@@ -33,10 +33,12 @@ def click_event_dedupe(events: DataFrame) -> DataFrame:
 
     Rows tied on (event_id, received_at) are copies, so each column can be
     taken from the earliest delivery by itself. A report that goes on with a
-    few columns then reads, shuffles and sorts only those.
+    few columns then reads, shuffles and sorts only those. Deliveries without
+    received_at come last.
     """
+    arrival = F.coalesce("received_at", F.lit("9999-12-31").cast("timestamp"))
     return events.groupBy("event_id").agg(*[
-        F.min("received_at").alias(c) if c == "received_at" else F.min_by(c, "received_at").alias(c)
+        F.min("received_at").alias(c) if c == "received_at" else F.min_by(c, arrival).alias(c)
         for c in events.columns if c != "event_id"])
 
 
