@@ -26,9 +26,11 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,53 +39,70 @@ from vitrine.llm.crc32c import crc32c, masked
 from vitrine.session import join_path
 
 FRAME = 16  # bytes of a record beside its sequence
+#: ASCII marks between a Latin-1 letter and white space; an apostrophe may belong to a word.
+MARKS_AFTER_WORD = r"([A-Za-zªµºÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{-~]+)([ \n]|$)"
 INDEX = "doc_id long, file string, offset long, n_bytes long, n_tokens long, before long, width int"
 
 
-class WordTokenizer:
-    """Token ids of whole texts, where no token spans white space.
+class WordTokenizer(dict):
+    """Token ids (little-endian bytes) of words and, through ``encode``, of whole texts.
 
-    Such a vocabulary encodes each space-separated word by itself, so words
-    are encoded once and then looked up. New words of a batch go through the
-    tokenizer together. At most ``remembered`` words are kept, of up to 64
-    characters each.
+    For vocabularies in which no token spans white space: each different word of
+    a batch is looked up once, and encoded if it isn't known. Marks after a word
+    are words of their own. Plain letters go straight to the model, all other
+    words through the whole tokenizer. Of at most ``remembered`` words the half met last is forgotten when
+    there is no room for more, so common words stay. Words over 64 characters
+    aren't kept.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 700_000):
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.model.get_vocab_size() <= 1 << 16 else "<u4")
+        super().__init__({"": b""})
+        self.whole = Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = True
+        self.model = self.whole.model
+        size = self.whole.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.data = [i.to_bytes(self.dtype.itemsize, "little") for i in range(size)]
         self.remembered = remembered
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [self._plain(text).replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > self.remembered:
-            self.known = {"": b""}
-            new = list({word for words in split for word in words if word})
-        self.known.update(zip(new, self._encode_words(new)))
-        encoded = [b"".join([self.known[word] for word in words]) for words in split]
-        for word in new:
-            if len(word) > 64:
-                del self.known[word]
-        return encoded
-
-    @staticmethod
-    def _plain(text: str) -> str:
-        """The vocabulary is lower case: words that differ only in ASCII case are one."""
-        return text.lower() if text.isascii() else text
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        if not words:
-            return iter(())
-        found = self.model.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, self.dtype)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        data, ends = ids.tobytes(), (np.cumsum(counts) * self.dtype.itemsize).tolist()
-        return (data[start:end] for start, end in zip([0, *ends], ends))
+        self.spelled = self._letters()
+
+    def _letters(self) -> dict[int, str]:
+        """How the model spells each Latin-1 letter, if the tokenizer separates letters from marks."""
+        split, normal = self.whole.pre_tokenizer, self.whole.normalizer
+        spelled = {}
+        if split and [piece for piece, _ in split.pre_tokenize_str("ab,.")] == ["ab", ",."]:
+            for letter in filter(str.isalpha, map(chr, range(256))):
+                pieces = split.pre_tokenize_str(normal.normalize_str(letter) if normal else letter)
+                if len(pieces) == 1:
+                    spelled[ord(letter)] = pieces[0][0]
+        return spelled
+
+    def __missing__(self, word: str) -> bytes:
+        if self.spelled and word.isalpha() and max(word) <= "\xff":
+            ids = b"".join([self.data[token.id] for token in self.model.tokenize(word.translate(self.spelled))])
+        else:
+            ids = b"".join([self.data[i] for i in self.whole.encode(word, add_special_tokens=False).ids])
+        if len(word) <= 64:
+            if len(self) >= self.remembered:
+                for last in list(islice(reversed(self), self.remembered // 2)):
+                    del self[last]
+            self[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as one binary value; a null text is an empty one."""
+        texts = texts.fill_null("")
+        # the vocabulary is lower case: words that differ only in ASCII case are one
+        texts = pc.if_else(pc.string_is_ascii(texts), pc.ascii_lower(texts), texts)
+        if self.spelled:
+            texts = pc.replace_substring_regex(texts, MARKS_AFTER_WORD, r"\1 \2\3")
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        different = words.flatten().dictionary_encode()
+        ids = pa.array([self[word] for word in different.dictionary.to_pylist()], pa.large_binary()).take(different.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.asarray(words.offsets)]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), ids.buffers()[2]])
 
 
 @cache
@@ -119,14 +138,14 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         out, offset, before = None, 0, 0
         name = f"{uuid.uuid4().hex}.records"
         try:
-            for batch in slices(batches):
+            for batch in slices(batches, 4000):
                 if out is None:
                     system, path = locate(data)
                     system.create_dir(path, recursive=True)
                     out = system.open_output_stream(f"{path}/{name}")
                 tokenizer = word_tokenizer(tokenizer_file)
                 end = np.array([end_id], tokenizer.dtype).tobytes()
-                sequences = [x + end for x in tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])]
+                sequences = [ids + end for ids in tokenizer.encode(batch.column(1)).to_pylist()]
                 out.write(b"".join(frame(sequences)))
                 sizes = np.fromiter(map(len, sequences), np.int64, len(sequences))
                 tokens = sizes // tokenizer.dtype.itemsize
