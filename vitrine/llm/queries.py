@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.benchmark_leaks import find_leaks
+from vitrine.llm.best_fit_packing import cut_documents, pack_best_fit
 from vitrine.llm.byte_bpe import decode_documents, encode_documents
+from vitrine.llm.centroid_clusters import cluster_vectors, whole_numbers
 from vitrine.llm.corpus import read_table
 from vitrine.llm.language_spans import LanguageModel, held_out, label_languages
 from vitrine.llm.near_duplicates import near_duplicate_groups
 from vitrine.llm.secret_scan import RandomStrings, find_secrets
 from vitrine.llm.shared_lines import remove_shared_lines
+from vitrine.llm.source_divergence import compare_sources
 from vitrine.llm.text_fingerprints import compare_with_edits, hex_digits
 from vitrine.llm.token_records import read_token_records, write_token_records
 from vitrine.llm.weak_quality import QualityModel, score_quality
@@ -102,3 +105,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents contain, whole or lightly edited."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after five rounds of exact k-means, with a digest of its centroid."""
+    points = whole_numbers(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    assigned, centroids = cluster_vectors(points)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    centroids = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"),
+                                 F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+                                 digest.alias("centroid_sha256"))
+    return assigned.withColumnRenamed("key", "vec_id").join(F.broadcast(centroids), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")  # one centroid a cluster
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies when all are packed into sequences of 2048 tokens."""
+    pieces = cut_documents(read_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"), 0)
+    return pack_best_fit(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are in their use of words, and which terms set each apart."""
+    return compare_sources(read_table(spark, folder, "documents"))
