@@ -81,9 +81,8 @@ def test_engagement_plan_has_no_pairwise_join(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_season_filter_reaches_the_scan(spark, sf001):
-    df = jobs.gold_product_sales_job(spark, sf001)
-    assert df.count() > 0
-    silver_product = jobs.silver_product_job(spark, sf001)
-    plan = silver_product.where(F.col("season") == "Summer")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(season" in plan
+def test_season_filter_reads_only_its_folder(spark, sf001):
+    summer = jobs.silver_product_job(spark, sf001).where(F.col("season") == "Summer")
+    assert summer.collect()
+    scan = summer._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 1

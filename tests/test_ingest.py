@@ -154,6 +154,16 @@ def test_feed_parse_binds_by_header(spark):
     assert drift.missing == ["gender", "masterCategory", "subCategory", "articleType", "baseColour", "usage"]
 
 
+def test_short_feed_lines_are_quarantined(spark):
+    # made-up feed lines for the test
+    lines = spark.createDataFrame([("f", "2023-01-01", 1, "gender,season,id"), ("f", "2023-01-01", 2, "Men,Fall"),
+                                   ("f", "2023-01-01", 3, "Men"), ("f", "2023-01-01", 4, "Men,Fall,7")],
+                                  "file_name string, feed_date string, line_no long, line string")
+    assert [r.id for r in catalog.catalog_feed_parse(lines).collect()] == [7]
+    rejected = catalog.catalog_feed_quarantine(lines).collect()
+    assert sorted((r.line_no, r.reason) for r in rejected) == [(2, "field_count"), (3, "field_count")]
+
+
 def test_feed_schema_drift_matches_sql(spark, odd):
     assert_same_rows(ingest.feed_schema_drift_job(spark, odd), catalog.FEED_SCHEMA_DRIFT_SQL, odd)
 

@@ -40,8 +40,8 @@ def check_feed_lines(lines: DataFrame) -> DataFrame:
 
     def field(name):
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        value = F.when(pos > 0, F.element_at(F.col("_s.fields"), pos))
-        was_quoted = F.when(pos > 0, F.element_at(F.col("_s.quoted"), pos))
+        value = F.when(pos > 0, F.try_element_at(F.col("_s.fields"), pos))
+        was_quoted = F.when(pos > 0, F.try_element_at(F.col("_s.quoted"), pos))
         return F.when((value == "") & ~was_quoted, F.lit(None)).otherwise(value)
 
     ok_shape = F.coalesce(F.col("_s.balanced") & (F.size("_s.fields") == F.size("header")), F.lit(False))
