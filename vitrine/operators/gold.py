@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.times import EVENT_TS_SQL, epoch_second, parse_event_time
 
 
-def _ratio(numerator, denominator):
+def ratio(numerator, denominator):
     """numerator / denominator as a double, null when the denominator is 0 or null."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
@@ -30,29 +30,28 @@ def _ratio(numerator, denominator):
 # product sales
 # --------------------------------------------------------------------------
 
-def _line_measures_by_product(transactions: DataFrame) -> DataFrame:
+def line_measures() -> dict:
+    """The additive pieces of the sales measures, for grouped booking lines."""
+    return {name: measure.alias(name) for name, measure in {
+        "n": F.count(F.lit(1)), "amount_sum": F.sum("total_amount"), "amount_n": F.count("total_amount"),
+        "price_min": F.min("item_price"), "price_max": F.max("item_price"),
+        "qty_sum": F.sum(F.col("quantity").cast("long")), "qty_n": F.count("quantity")}.items()}
+
+
+def line_measures_by_product(transactions: DataFrame) -> DataFrame:
     """Per product_id: the additive pieces of the sales measures."""
-    return (transactions
-            .where(F.col("product_id").isNotNull())
-            .groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum("total_amount").alias("amount_sum"),
-                 F.count("total_amount").alias("amount_n"),
-                 F.min("item_price").alias("price_min"),
-                 F.max("item_price").alias("price_max"),
-                 F.sum(F.col("quantity").cast("long")).alias("qty_sum"),
-                 F.count("quantity").alias("qty_n")))
+    return transactions.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(*line_measures().values())
 
 
-def _sales_columns(k):
+def sales_columns(k):
     """Sales measures of lines matched ``k`` times each by listings."""
     return [
         (F.col("n") * k).alias("total_sales_count"),
-        _ratio(F.col("amount_sum") * k, F.col("amount_n") * k).alias("avg_order_value"),
+        ratio(F.col("amount_sum") * k, F.col("amount_n") * k).alias("avg_order_value"),
         (F.col("amount_sum") * k).cast("double").alias("total_revenue"),
         F.col("price_min").cast("double").alias("min_item_price"),
         F.col("price_max").cast("double").alias("max_item_price"),
-        _ratio(F.col("qty_sum") * k, F.col("qty_n") * k).alias("avg_quantity"),
+        ratio(F.col("qty_sum") * k, F.col("qty_n") * k).alias("avg_quantity"),
     ]
 
 
@@ -62,14 +61,18 @@ def product_sales(transactions: DataFrame, products: DataFrame, season: str = "S
     ``season`` is matched exactly (case-sensitive, untrimmed). Every booking
     line counts, failed payments included.
     """
+    return sales_of_measures(line_measures_by_product(transactions), products, season)
+
+
+def sales_of_measures(lines: DataFrame, products: DataFrame, season: str = "Summer") -> DataFrame:
+    """``product_sales`` from the measures of all booking lines by product."""
     listings = (products.where(F.col("season") == F.lit(season))
                 .groupBy("product_id")
                 .agg(F.count(F.lit(1)).alias("k"),
                      F.min("article_type").alias("article_type"),
                      F.min("product_display_name").alias("name")))
-    lines = _line_measures_by_product(transactions)
     return (lines.join(listings, "product_id")
-            .select("product_id", *_sales_columns(F.col("k")), "article_type", "name"))
+            .select("product_id", *sales_columns(F.col("k")), "article_type", "name"))
 
 
 def product_sales_by_season(transactions: DataFrame, products: DataFrame) -> DataFrame:
@@ -81,9 +84,9 @@ def product_sales_by_season(transactions: DataFrame, products: DataFrame) -> Dat
                 .agg(F.count(F.lit(1)).alias("k"),
                      F.min("article_type").alias("article_type"),
                      F.min("product_display_name").alias("name")))
-    lines = _line_measures_by_product(transactions)
+    lines = line_measures_by_product(transactions)
     return (lines.join(listings, "product_id")
-            .select("season", "product_id", *_sales_columns(F.col("k")), "article_type", "name"))
+            .select("season", "product_id", *sales_columns(F.col("k")), "article_type", "name"))
 
 
 # --------------------------------------------------------------------------
@@ -96,13 +99,22 @@ def customer_orders(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     ``avg_order_interval_hours`` divides the span between the first and last
     order (in whole epoch seconds) by the number of lines, so one line gives 0.
     """
-    lines = (transactions.where(F.col("customer_id").isNotNull())
-             .groupBy("customer_id")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.count("product_id").alias("with_product"),
-                  F.sum("total_amount").alias("amount_sum"),
-                  F.min("transaction_date").alias("first_order_date"),
-                  F.max("transaction_date").alias("last_order_date")))
+    return orders_of_measures(line_measures_by_customer(transactions), customers)
+
+
+def line_measures_by_customer(transactions: DataFrame) -> DataFrame:
+    """Per customer_id: the additive pieces of the order measures."""
+    return (transactions.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count("product_id").alias("with_product"),
+                 F.sum("total_amount").alias("amount_sum"),
+                 F.min("transaction_date").alias("first_order_date"),
+                 F.max("transaction_date").alias("last_order_date")))
+
+
+def orders_of_measures(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """``customer_orders`` from the measures of all booking lines by customer."""
     people = (customers.groupBy("customer_id")
               .agg(F.count(F.lit(1)).alias("k"), F.min("city").alias("city")))
     orders = F.col("n") * F.col("k")
@@ -194,9 +206,9 @@ def customer_engagement(events: DataFrame, transactions: DataFrame, customers: D
                          F.sum(w * F.col("booked")).alias("total_booked")))
     return per_customer.select(
         "customer_id", "total_sessions",
-        _ratio(F.col("duration_sum"), F.col("duration_n")).alias("avg_session_time_seconds"),
+        ratio(F.col("duration_sum"), F.col("duration_n")).alias("avg_session_time_seconds"),
         "total_clicks",
-        _ratio(F.col("qty_sum"), F.col("qty_n")).alias("avg_quantity_per_session"),
+        ratio(F.col("qty_sum"), F.col("qty_n")).alias("avg_quantity_per_session"),
         "total_added_to_cart", "total_booked",
         (F.col("total_added_to_cart") - F.col("total_booked")).alias("abandoned_carts"))
 
