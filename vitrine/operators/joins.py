@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.times import EVENT_TS_SQL
 from vitrine.operators.gold import session_duration
+from vitrine.operators.skew import join_split
 
 
 def filter_season(products: DataFrame, season: str = "Summer") -> DataFrame:
@@ -62,15 +63,18 @@ def events_with_session_duration(events: DataFrame) -> DataFrame:
         "event_id", "session_id", "event_name", "traffic_source", "session_duration")
 
 
-def transaction_events(transactions: DataFrame, events: DataFrame) -> DataFrame:
-    """Each booking line paired with each click event of the same session."""
+def transaction_events(transactions: DataFrame, events: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Each booking line paired with each click event of the same session.
+
+    The events of a session with over ``rows_per_task`` are spread over several tasks.
+    """
     lines = transactions.select("session_id", "booking_id", "customer_id",
                                 F.col("product_id").alias("line_product_id"),
                                 F.col("item_price").alias("line_item_price"))
     evs = events.select("session_id", "event_id", "event_name", "event_time", "traffic_source",
                         F.col("product_id").alias("event_product_id"),
                         F.col("quantity").alias("cart_quantity"))
-    return lines.join(evs, "session_id").select(
+    return join_split(evs, lines, "session_id", rows_per_task).select(
         "session_id", "booking_id", "customer_id", "line_product_id", "line_item_price",
         "event_id", "event_name", "event_time", "traffic_source", "event_product_id", "cart_quantity")
 

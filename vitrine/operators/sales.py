@@ -331,6 +331,26 @@ def customer_age_band_spend(transactions: DataFrame, customers: DataFrame) -> Da
                  F.count_distinct("customer_id").alias("buyers")))
 
 
+def repeat_customer_share(transactions: DataFrame) -> DataFrame:
+    """Per month, the share of paid bookings by customers who had booked before.
+
+    A booking counts as repeated if one of its customers has an earlier paid one,
+    so only each customer's first booking time is needed, not their history.
+    """
+    lines = transactions.where(paid())
+    bookings = (lines.groupBy("booking_id").agg(F.min("created_at").alias("booked_at"))
+                .where(F.col("booked_at").isNotNull()))
+    made_by = (lines.where(F.col("customer_id").isNotNull()).select("booking_id", "customer_id").distinct()
+               .join(bookings, "booking_id"))
+    first = made_by.groupBy("customer_id").agg(F.min("booked_at").alias("first_at"))
+    repeated = (made_by.join(first, "customer_id").where(F.col("first_at") < F.col("booked_at"))
+                .select("booking_id", F.lit(True).alias("repeated")).distinct())
+    return (bookings.join(repeated, "booking_id", "left")
+            .groupBy(F.trunc("booked_at", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("bookings"), F.count("repeated").alias("repeat_bookings"))
+            .withColumn("repeat_share", F.col("repeat_bookings") / F.col("bookings")))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the source tables).
 # --------------------------------------------------------------------------
@@ -512,3 +532,14 @@ SELECT cells.cohort_month, month_offset, cohort_size, CAST(value AS DECIMAL(38,2
            AS cumulative_value_per_customer
 FROM cells JOIN s USING (cohort_month)
 """
+
+REPEAT_CUSTOMER_SHARE_SQL = """
+WITH lines AS (SELECT * FROM shop_transactions WHERE lower(trim(payment_status)) = 'success'),
+     b AS (SELECT booking_id, min(created_at) AS t FROM lines GROUP BY booking_id HAVING min(created_at) IS NOT NULL),
+     c AS (SELECT DISTINCT booking_id, customer_id, t FROM lines JOIN b USING (booking_id) WHERE customer_id IS NOT NULL),
+     r AS (SELECT DISTINCT later.booking_id FROM c later JOIN c earlier
+           ON later.customer_id = earlier.customer_id AND earlier.t < later.t)
+SELECT CAST(date_trunc('month', timezone('UTC', t)) AS DATE) AS month, count(*) AS bookings,
+       count(r.booking_id) AS repeat_bookings, count(r.booking_id) / count(*) AS repeat_share
+FROM b LEFT JOIN r USING (booking_id) GROUP BY 1
+"""

@@ -43,6 +43,24 @@ def search_term_counts(events: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("searches")))
 
 
+def search_to_booking_terms(events: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Search terms that led to bookings: searched in a booking's session, at or before its time.
+
+    Of all searches for a term in a session only the first matters, so a session
+    is joined to its bookings with one row per term.
+    """
+    searched = (_search_events(events).where(F.col("session_id").isNotNull())
+                .select("session_id", parse_event_time("event_time").alias("searched_at"),
+                        F.explode(search_terms("search_keywords")).alias("term"))
+                .groupBy("session_id", "term").agg(F.min("searched_at").alias("searched_at")))
+    booked = transactions.groupBy("booking_id").agg(F.min("created_at").alias("booked_at"))
+    booked = (transactions.where(F.col("session_id").isNotNull()).select("booking_id", "session_id").distinct()
+              .join(booked, "booking_id"))
+    return (searched.join(booked, "session_id").where(F.col("searched_at") <= F.col("booked_at"))
+            .groupBy("term").agg(F.count_distinct("booking_id").alias("bookings"),
+                                 F.count_distinct("session_id").alias("sessions")))
+
+
 def top_search_terms_daily(events: DataFrame, k: int = 20) -> DataFrame:
     """The k most searched terms per UTC day, by distinct search events, ties by term."""
     searches = (_search_events(events)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import gold, graph, joins, models, quality, sales, sessions, silver, text
+from vitrine.operators import (gold, graph, joins, models, price_summaries, quality, recommendations, sales, sessions,
+                               silver, text)
 from vitrine.plans import layers
 from vitrine.plans.tables import LakeTables
 from vitrine.session import apply_settings, run_folder
@@ -426,3 +427,26 @@ def booking_attribution_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def customer_lifetime_value_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Paid value per cohort and month since first booking, with the running value per customer."""
     return sales.customer_lifetime_value(_src(spark, sf_dir, "shop_transactions"))
+
+
+def repeat_customer_share_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each month's paid bookings made by customers who had booked before."""
+    return sales.repeat_customer_share(_src(spark, sf_dir, "shop_transactions"))
+
+
+def search_to_booking_terms_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Search terms that led to bookings, with the bookings and sessions they led to."""
+    return text.search_to_booking_terms(*_src(spark, sf_dir, "shop_click_events", "shop_transactions"))
+
+
+def product_recommendations_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten products to recommend to each buying customer."""
+    return recommendations.product_recommendations(_src(spark, sf_dir, "shop_transactions"))
+
+
+def price_quantiles_any_period_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store a price summary per day, then answer the 7, 30 and 365 days up to every day from the summaries."""
+    lake = _lake(spark, "price-summaries")
+    lake.write(price_summaries.daily_prices(_src(spark, sf_dir, "shop_transactions")), "gold/daily_prices")
+    daily = lake.read("gold/daily_prices")
+    return price_summaries.price_quantiles(daily, price_summaries.ranges_ending_daily(daily))

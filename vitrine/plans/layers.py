@@ -37,10 +37,14 @@ def input_version(lake: LakeTables, name: str) -> str | None:
 
 def land_bronze(lake: LakeTables, df: DataFrame, table: str, files: int | None = 4,
                 split_by: str | None = None, fingerprint_: str | None = None) -> dict:
-    """Land a table in bronze: either ``files`` round-robin files or one folder per ``split_by`` value."""
-    if split_by:
-        return lake.write(df, f"bronze/{table}", partition_by=[split_by], fingerprint=fingerprint_)
-    return lake.write(df, f"bronze/{table}", files=files, fingerprint=fingerprint_)
+    """Land a table in bronze: either ``files`` round-robin files or one folder per ``split_by`` value.
+
+    Versions that the same ``lake`` landed before are removed.
+    """
+    record = lake.write(df, f"bronze/{table}", files=None if split_by else files,
+                        partition_by=[split_by] if split_by else None, fingerprint=fingerprint_)
+    lake.remove_own_older_versions(f"bronze/{table}")
+    return record
 
 
 def conform_silver(lake: LakeTables, silver_name: str, source: DataFrame,

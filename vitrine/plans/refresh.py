@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from vitrine.operators.sampling import bernoulli_sample
 from vitrine.plans import layers
 from vitrine.plans.tables import LakeTables
-from vitrine.session import apply_settings
+from vitrine.session import apply_settings, join_path
+from vitrine.sources.csv import read_csv_by_header, write_csv
 from vitrine.sources.tables import read_source, source_path
 
 LAYERS = ("sample", "bronze", "silver", "gold")
@@ -116,6 +117,23 @@ def refresh(spark: SparkSession, source_dir: str, root: str, settings: RefreshSe
     return report
 
 
+def refresh_to_csv(spark: SparkSession, source_dir: str, root: str, settings: RefreshSettings | None = None,
+                   resume: bool = False) -> list[tuple]:
+    """``refresh``, then write each gold table as a CSV folder ``<root>/csv/<table>``, replacing it whole."""
+    report = refresh(spark, source_dir, root, settings, resume=resume)
+    lake = LakeTables(spark, root)
+    for table in layers.GOLD_TABLES:
+        write_csv(lake.read(f"gold/{table}"), join_path(root, "csv", table), "overwrite")
+    return report
+
+
+def read_gold_csv(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The gold tables from the CSV folders of ``refresh_to_csv``."""
+    lake = LakeTables(spark, root)
+    return {table: read_csv_by_header(spark, join_path(root, "csv", table), lake.read(f"gold/{table}").schema)
+            for table in layers.GOLD_TABLES}
+
+
 def report_frame(spark: SparkSession, report: list[tuple], with_rebuilt: bool) -> DataFrame:
     df = spark.createDataFrame(report, REPORT_SCHEMA)
     return df if with_rebuilt else df.drop("rebuilt")

@@ -53,6 +53,7 @@ class LakeTables:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     # -- paths -------------------------------------------------------------
     def table_dir(self, name: str) -> str:
@@ -63,7 +64,9 @@ class LakeTables:
 
     def new_data_dir(self, name: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        return join_path(self.table_dir(name), f"data-{stamp}-{uuid.uuid4().hex[:10]}")
+        folder = join_path(self.table_dir(name), f"data-{stamp}-{uuid.uuid4().hex[:10]}")
+        self._own.add(folder)
+        return folder
 
     # -- commit records ----------------------------------------------------
     def latest(self, name: str) -> dict | None:
@@ -145,6 +148,20 @@ class LakeTables:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         return read_committed(self.spark, record, schema)
 
+    # -- older versions ----------------------------------------------------
+    def older_versions(self, name: str) -> list[str]:
+        """Data folders of a table that its committed version doesn't use: older ones, and those of writes that failed."""
+        current = (self.latest(name) or {}).get("data", "").rsplit("/", 1)[-1]
+        folder = self._Path(self.table_dir(name))
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        return sorted(join_path(self.table_dir(name), n) for n in names if n.startswith("data-") and n != current)
+
+    def remove_own_older_versions(self, name: str) -> None:
+        """Remove the older versions that this object wrote; nobody may be reading them any more."""
+        for folder in self.older_versions(name):
+            if folder in self._own:
+                self._fs.delete(self._Path(folder), True)
+
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
