@@ -45,7 +45,7 @@ def term_counts(text: bytes, part: int = 1 << 22) -> Counter:
     return counts
 
 
-def terms_by_source(docs: DataFrame, held: int = 250_000) -> DataFrame:
+def terms_by_source(docs: DataFrame, held: int = 600_000) -> DataFrame:
     """(lang, source, term, n, docs): how often each source uses a term, and in how many documents.
 
     Tasks add up documents before the shuffle and hand on what they have after every ``held`` terms.
@@ -83,6 +83,7 @@ def terms_by_source(docs: DataFrame, held: int = 250_000) -> DataFrame:
 
     texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"), *_group(docs))
     return (texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
+            .repartition("lang", "source", "term")  # else the sums of each task would be looked through once more before
             .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
 
 
