@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # what Python tasks hold at a time, however long the texts are
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
