@@ -141,32 +141,42 @@ def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode_documents(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """The rows with ``ids`` (binary, little-endian unsigned 32-bit) in place of ``text``."""
-    names = docs.columns
-
+def _encoder(names: list[str], ranks_file: str, text: str, ids: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bpe = byte_bpe(ranks_file)
             encoded = pa.array([bpe.encode(x.as_py() or "") for x in batch.column(names.index(text))], pa.binary())
             yield pa.RecordBatch.from_arrays([encoded if name == text else column for name, column in
-                                              zip(names, batch.columns)], names=out)
-
-    out = [ids if name == text else name for name in names]
-    return docs.mapInArrow(encode, _schema(docs, {text: f"`{ids}` binary"}))
+                                              zip(names, batch.columns)], names=[ids if name == text else name for name in names])
 
+    return encode
 
-def decode_documents(encoded: DataFrame, ranks_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
-    """The rows with the decoded bytes (binary) as ``text`` beside ``ids``."""
-    names = encoded.columns
 
+def _decoder(names: list[str], ranks_file: str, ids: str, text: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             tokens = token_table(ranks_file)
             data = [decode_ids(x.as_py() or b"", tokens) for x in batch.column(names.index(ids))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=[*names, text])
 
-    return encoded.mapInArrow(decode, f"{_schema(encoded, {})}, `{text}` binary")
+    return decode
+
+
+def encode_documents(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+    """The rows with ``ids`` (binary, little-endian unsigned 32-bit) in place of ``text``."""
+    return docs.mapInArrow(_encoder(docs.columns, ranks_file, text, ids), _schema(docs, {text: f"`{ids}` binary"}))
+
+
+def decode_documents(encoded: DataFrame, ranks_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """The rows with the decoded bytes (binary) as ``text`` beside ``ids``."""
+    return encoded.mapInArrow(_decoder(encoded.columns, ranks_file, ids, text), f"{_schema(encoded, {})}, `{text}` binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+    """Both in one pass, for checking: the rows with ``ids`` and the bytes (binary) decoded from them as ``text``."""
+    encode = _encoder(docs.columns, ranks_file, text, ids)
+    decode = _decoder([ids if name == text else name for name in docs.columns], ranks_file, ids, text)
+    return docs.mapInArrow(lambda batches: decode(encode(batches)), f"{_schema(docs, {text: f'`{ids}` binary'})}, `{text}` binary")
 
 
 def _schema(df: DataFrame, changed: dict[str, str]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.benchmark_leaks import find_leaks
 from vitrine.llm.best_fit_packing import cut_documents, pack_best_fit
-from vitrine.llm.byte_bpe import decode_documents, encode_documents
+from vitrine.llm.byte_bpe import encode_and_decode
 from vitrine.llm.centroid_clusters import cluster_vectors, whole_numbers
 from vitrine.llm.corpus import read_table
 from vitrine.llm.language_spans import LanguageModel, held_out, label_languages
@@ -43,9 +43,7 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def digest_byte_tokens(docs: DataFrame) -> DataFrame:
     """Encode documents, decode the ids again, and digest both."""
-    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
-    encoded = encode_documents(docs.select("doc_id", "text"), ranks)
-    return decode_documents(encoded, ranks).select(
+    return encode_and_decode(docs.select("doc_id", "text"), _vocabulary("byte_bpe_multi_50k.tiktoken")).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
