@@ -6,6 +6,7 @@ from itertools import product
 
 import numpy as np
 
+from vitrine.llm.corpus import text_parts
 from vitrine.llm.language_spans import LanguageModel, best_path, held_out, label_languages
 
 # made-up sentences of everyday words
@@ -44,6 +45,16 @@ def test_mixed_text_is_split_into_spans(spark):
     assert digits == ("und", 0.0, [])
 
 
+def test_long_texts_are_labelled_in_parts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(WORDS.items())],
+                                 "doc_id long, text string, lang string")
+    model = LanguageModel.train(docs)
+    text = f"{WORDS['en']} " * 9 + f"{WORDS['de']} " * 9
+    whole = model.label([text, "the house"])
+    monkeypatch.setattr("vitrine.llm.language_spans.text_parts", lambda text: text_parts(text, 150))
+    assert model.label([text, "the house"]) == whole and [s["lang"] for s in whole[0][2]] == ["en", "de"]
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert label_languages(docs, LanguageModel.train(docs)).first().lang_pred == "und"

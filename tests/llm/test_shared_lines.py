@@ -60,6 +60,17 @@ def test_long_passages_need_fewer_sites(spark):
     assert left(4) == [short]
 
 
+def test_line_ends_of_any_kind_and_a_clashing_column(spark):
+    # made-up page furniture, with another line end on every second site
+    rows = [(i, ("\r\n" if i % 2 else "\n").join(["Read more about our shop", f"own line {i}", "\tMenu "]), f"site{i}", "kept")
+            for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_lines_removed string")
+    got = remove_shared_lines(docs)
+    assert got.columns == docs.columns and {r.n_lines_removed for r in got.collect()} == {0, 2}
+    named = remove_shared_lines(docs, removed="gone").where("doc_id = 3").first()
+    assert (named.text, named.gone, named.n_lines_removed) == ("own line 3\r", 2, "kept")
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert remove_shared_lines(docs).count() == 0

@@ -7,7 +7,8 @@ import random
 
 import numpy as np
 
-from vitrine.llm.weak_quality import BAD, GOOD, QualityModel, estimate_accuracies, score_quality
+from vitrine.llm.corpus import text_parts
+from vitrine.llm.weak_quality import BAD, GOOD, QualityModel, describe, estimate_accuracies, good_documents, score_quality
 
 
 def test_accuracies_are_recovered():
@@ -40,3 +41,19 @@ def test_odd_rows(spark):
     assert len(got) == 24 and all(0 <= r.quality <= 1 for r in got)
     none = docs.limit(0)
     assert score_quality(none, QualityModel.train(none)).count() == 0
+
+
+def test_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "Some plain words, and more of them.", "a", "b")],
+                                 "doc_id long, text string, quality string, keep string")
+    model = QualityModel.train(docs)
+    assert dict(score_quality(docs, model).dtypes)["quality"] == "double"
+    assert [tuple(r) for r in good_documents(docs, model).collect()] == [tuple(docs.first())]
+
+
+def test_parts_of_long_texts_add_up(monkeypatch):
+    text = "Made-up words, some in Capitals, and 12 marks *** for this test. " * 40
+    whole = describe(text)
+    monkeypatch.setattr("vitrine.llm.weak_quality.text_parts", lambda text: text_parts(text, 500))
+    for one, added in zip(whole, describe(text)):
+        assert np.allclose(one, added, atol=0.01)

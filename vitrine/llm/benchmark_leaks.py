@@ -92,6 +92,16 @@ class ItemsOfOneSize:
         return window[close], item[close]
 
 
+    def near_windows(self, codes: np.ndarray, starts: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+        """(start, item) within RADIUS bits; a long text is gone through in stretches that keep the tables small."""
+        stretch = max(1, min(1 << 16, (1 << 24) // len(self.items)))
+        for part in np.split(starts, np.flatnonzero(np.diff(starts // stretch)) + 1):
+            if len(part):
+                windows = window_fingerprints(codes[part[0]:part[-1] + size], part - part[0], size)
+                window, item = self.within_radius(windows)
+                yield from zip(part[window].tolist(), item.tolist())
+
+
 class BenchmarkPart:
     def __init__(self, items: list[tuple[int, str]], min_similarity: float):
         self.min_similarity = min_similarity
@@ -126,12 +136,8 @@ class BenchmarkPart:
             if before[-1] < needed:
                 break  # larger items need more
             starts = np.flatnonzero(before[size:] - before[:-size] >= needed)
-            if not len(starts):
-                continue
-            first, last = int(starts[0]), int(starts[-1]) + size
-            windows = window_fingerprints(codes[first:last], starts - first, size)
-            for at, place in zip(*(found.tolist() for found in same.within_radius(windows))):
-                start, (key, wanted) = int(starts[at]), same.items[place]
+            for start, place in same.near_windows(codes, starts, size):
+                key, wanted = same.items[place]
                 held = Counter(codes[start:start + size].tolist())
                 shared = sum(min(count, held[code]) for code, count in wanted.items())
                 similarity = shared / (same.size + size - shared)

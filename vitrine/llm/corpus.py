@@ -9,10 +9,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.session import join_path
+from vitrine.session import apply_settings, join_path
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    apply_settings(spark)
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
@@ -43,3 +44,13 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def text_parts(text: str, size: int = 1 << 20) -> Iterator[str]:
+    """A text in parts of up to ``size`` characters, cut after white space where there is any."""
+    start = 0
+    while len(text) - start > size:
+        end = max(text.rfind(" ", start, start + size), text.rfind("\n", start, start + size)) + 1 or start + size
+        yield text[start:end]
+        start = end
+    yield text[start:]

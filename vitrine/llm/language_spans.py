@@ -13,16 +13,17 @@ with score 0. Ties go to the language that comes first in the alphabet.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.corpus import bounded_sample
+from vitrine.llm.corpus import bounded_sample, text_parts
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
@@ -112,10 +113,11 @@ class LanguageModel:
             seen: dict[str, list[np.ndarray]] = {}
             for batch in batches:
                 for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    buckets, _, _, _, sizes, script = _words([text])
                     counts = seen.setdefault(lang, [np.zeros(BUCKETS, np.int64), np.zeros(len(SCRIPT_NAMES), np.int64)])
-                    counts[0] += np.bincount(buckets, minlength=BUCKETS)
-                    counts[1] += np.bincount(script, sizes, len(SCRIPT_NAMES)).astype(np.int64)
+                    for part in text_parts(text):
+                        buckets, _, _, _, sizes, script = _words([part])
+                        counts[0] += np.bincount(buckets, minlength=BUCKETS)
+                        counts[1] += np.bincount(script, sizes, len(SCRIPT_NAMES)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(seen), pa.string()), pa.array([a.tobytes() for a, _ in seen.values()], pa.binary()),
                  pa.array([b.tobytes() for _, b in seen.values()], pa.binary())], names=["lang", "grams", "scripts"])
@@ -133,11 +135,28 @@ class LanguageModel:
                    penalty)
 
     def label(self, texts: list[str]) -> list[tuple[str, float, list[dict]]]:
-        """Language, score and spans of each text."""
-        results: list[tuple[str, float, list[dict]]] = [(UNKNOWN, 0.0, [])] * len(texts)
+        """Language, score and spans of each text; very long texts are labelled part by part."""
+        share, found = np.zeros((len(texts), len(self.languages))), [[] for _ in texts]
+        parts = ((text, start, part) for text, whole in enumerate(texts)
+                 for start, part in zip(accumulate(map(len, text_parts(whole)), initial=0), text_parts(whole)))
+        for group in _small_groups(parts):
+            for (text, start, _), letters, spans in zip(group, *self._label_parts([part for *_, part in group])):
+                share[text] += letters
+                for span in spans:
+                    span["start"], span["end"] = span["start"] + start, span["end"] + start
+                if spans and start and found[text] and found[text][-1]["lang"] == spans[0]["lang"]:
+                    found[text][-1]["end"] = spans.pop(0)["end"]
+                found[text] += spans
+        total = share.sum(axis=1)
+        return [(self.languages[int(row.argmax())], float(row.max() / letters), spans) if letters else (UNKNOWN, 0.0, [])
+                for row, letters, spans in zip(share, total.tolist(), found)]
+
+    def _label_parts(self, texts: list[str]) -> tuple[np.ndarray, list[list[dict]]]:
+        """Letters of each text by language, and its spans."""
+        share, found = np.zeros((len(texts), len(self.languages))), [[] for _ in texts]
         buckets, first, owner, place, sizes, script = _words(texts)
         if not len(first) or not self.languages:
-            return results
+            return share, found
         scores = np.add.reduceat(self.chance[buckets], first, axis=0)
         allowed = self.written[:, script].T
         scores = np.where(allowed | ~allowed.any(axis=1, keepdims=True), scores, -1e6)
@@ -146,26 +165,21 @@ class LanguageModel:
         spans = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(labels, prepend=-1) != 0))
         letters = np.add.reduceat(sizes, spans)
         last = np.append(spans[1:], len(owner)) - 1
-        share = np.zeros((len(texts), len(self.languages)))
         np.add.at(share, (owner[spans], labels[spans]), letters)
-        found: list[list[dict]] = [[] for _ in texts]
         for text, start, end, label in zip(owner[spans].tolist(), place[spans].tolist(),
                                            (place[last] + sizes[last]).tolist(), labels[spans].tolist()):
             found[text].append({"start": start, "end": end, "lang": self.languages[label]})
-        top, total = share.argmax(axis=1), share.sum(axis=1)
-        for text in np.flatnonzero(total).tolist():
-            results[text] = (self.languages[top[text]], float(share[text, top[text]] / total[text]), found[text])
-        return results
+        return share, found
 
 
-def _small_groups(texts: list[str], characters: int = 1 << 21) -> Iterator[list[str]]:
+def _small_groups(parts: Iterable[tuple], characters: int = 1 << 21) -> Iterator[list[tuple]]:
     group, size = [], 0
-    for text in texts:
-        if group and size + len(text) > characters:
+    for part in parts:
+        if group and size + len(part[-1]) > characters:
             yield group
             group, size = [], 0
-        group.append(text)
-        size += len(text)
+        group.append(part)
+        size += len(part[-1])
     if group:
         yield group
 
@@ -176,8 +190,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            results = [result for group in _small_groups(texts) for result in model.label(group)]
+            results = model.label([text or "" for text in batch.column(1).to_pylist()])
             lang, score, spans = zip(*results) if results else ((), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64()),
                                               pa.array(spans, span)], names=["doc_id", "lang_pred", "score", "lang_spans"])

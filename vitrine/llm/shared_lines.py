@@ -13,7 +13,7 @@ characters, half of that at twice the length, and so on down to two. With the
 default of 10, that is two sites from 100 characters on, which every passage of
 over 50 words has.
 
-Lines are compared without outer spaces; every line counts, however short, but
+Lines are compared without outer white space, line ends of any kind included; every line counts, however short, but
 for blank ones, which always stay. A null text stays null, a null site counts
 as none, and a text may end up empty. Rows with equal doc_id are treated as one
 document if their texts are equal, else each by itself.
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.functions.text import trimmed
 from vitrine.session import materialize
 
 LOG_REGISTERS = 8
@@ -42,7 +43,7 @@ def text_lines(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(site).cast("string").alias("site"),
                         F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    line = F.trim("line")
+    line = trimmed(F.col("line"))
     by_length = F.greatest(F.ceil(F.lit(min_sites * SHORT) / F.length(line)), F.lit(2))
     return (lines.where(F.col("line").rlike(r"(?U)\S"))
             .select("doc_id", "text_hash", "site", "place", F.xxhash64(line).alias("line"),
@@ -73,8 +74,12 @@ def without_lines(texts: pd.Series, places: pd.Series) -> pd.Series:
     return pd.Series([None if text is None else rest(text, set(gone)) for text, gone in zip(texts, places)], dtype=object)
 
 
-def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
-    """All documents, their ``text`` without boilerplate lines; ``n_lines_removed`` says how many went."""
+def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int = 10, removed: str = "n_lines_removed"
+                        ) -> DataFrame:
+    """All documents, their ``text`` without boilerplate lines.
+
+    The column ``removed`` says how many went; one that had that name before is replaced.
+    """
     lines = text_lines(docs, site, min_sites)
     shared = boilerplate_lines(lines)
     here = F.struct("doc_id", "text_hash", "place")
@@ -84,5 +89,5 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", min_sites: int =
     joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text")), "left")
     touched = F.col("_places").isNotNull()
     cleaned = F.when(touched, without_lines(F.when(touched, F.col("text")), "_places")).otherwise(F.col("text"))
-    return joined.select(*[cleaned.alias("text") if name == "text" else F.col(name) for name in docs.columns],
-                         F.when(touched, F.size("_places")).otherwise(0).alias("n_lines_removed"))
+    return joined.select(*[cleaned.alias("text") if name == "text" else docs[name] for name in docs.columns if name != removed],
+                         F.when(touched, F.size("_places")).otherwise(0).alias(removed))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.corpus import bounded_sample, slices
+from vitrine.llm.corpus import bounded_sample, slices, text_parts
 
 GOOD, BAD, ABSTAIN = 0, 1, 2
 
@@ -57,24 +57,29 @@ HEURISTICS = {
 
 def describe(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The measures of HEURISTICS and the scorer's features of a text."""
-    data = CLASSES[np.frombuffer(text.encode(), np.uint8)]
-    words = text.lower().split()
-    counts = np.bincount(data, minlength=4 + len(MARKS))
-    n, letters = max(len(words), 1), max(counts[0] + counts[1], 1)
-    space = data == 3
-    ends = data[:-1][space[1:]]
-    lone = np.count_nonzero((data[1:-1] > 3) & space[:-2] & space[2:])
-    doubled = sum(map(eq, words, words[1:])) / n
-    variety = len(set(words)) / n ** 0.8 if words else 1.0  # word lists grow more slowly than texts
-    measures = np.array([(counts[4:].sum() - counts[SENTENCE_MARKS].sum()) / max(len(data), 1), counts[1] / letters,
-                         doubled, -variety, (len(data) - counts[3]) / n, 1 - np.isin(ends, SENTENCE_MARKS).sum() / n,
-                         lone / n])
-    triples = (data[:-2] * 0x9E3779B1 + data[1:-1] * 0x85EBCA77 + data[2:] * 0xC2B2AE3D & 0xFFFFFFFF) >> 22
+    counts, found, different = np.zeros(4 + len(MARKS), np.int64), np.zeros(BUCKETS, np.int64), set()
+    n_words = lone = repeated = closed = 0
+    for part in text_parts(text):  # counts of a long text are added up, which misses only what spans two parts
+        data = CLASSES[np.frombuffer(part.encode(), np.uint8)]
+        words = part.lower().split()
+        counts += np.bincount(data, minlength=len(counts))
+        space = data == 3
+        lone += np.count_nonzero((data[1:-1] > 3) & space[:-2] & space[2:])
+        closed += np.isin(data[:-1][space[1:]], SENTENCE_MARKS).sum()
+        n_words += len(words)
+        repeated += sum(map(eq, words, words[1:]))
+        different.update(words)
+        triples = (data[:-2] * 0x9E3779B1 + data[1:-1] * 0x85EBCA77 + data[2:] * 0xC2B2AE3D & 0xFFFFFFFF) >> 22
+        found += np.bincount(triples, minlength=BUCKETS)
+    n, size, letters = max(n_words, 1), counts.sum(), max(counts[0] + counts[1], 1)
+    doubled = repeated / n
+    variety = len(different) / n ** 0.8 if n_words else 1.0  # word lists grow more slowly than texts
+    measures = np.array([(counts[4:].sum() - counts[SENTENCE_MARKS].sum()) / max(size, 1), counts[1] / letters,
+                         doubled, -variety, (size - counts[3]) / n, 1 - closed / n, lone / n])
     features = np.zeros(BUCKETS + 3, np.float32)
-    if len(triples):
-        features[:BUCKETS] = np.sqrt(np.bincount(triples, minlength=BUCKETS) / len(triples))
+    features[:BUCKETS] = np.sqrt(found / max(found.sum(), 1))
     features[BUCKETS:] = doubled, min(variety, 2.0), 1.0
-    return measures, features * min(1.0, len(words) / ENOUGH_WORDS)
+    return measures, features * min(1.0, n_words / ENOUGH_WORDS)
 
 
 def votes(measures: np.ndarray) -> np.ndarray:
@@ -172,15 +177,33 @@ PLACES = 3 ** np.arange(len(HEURISTICS))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """All columns of the documents, with ``quality`` (0 to 1) and ``keep``, whether it reaches the threshold."""
+    """All columns of the documents, with ``quality`` (0 to 1) and ``keep``, whether it reaches the threshold.
+
+    Columns that had these names before are replaced.
+    """
+    docs = docs.drop("quality", "keep")
     names = docs.columns
-    text_at = names.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            scores = np.array([model.score(text or "") for text in batch.column(text_at).to_pylist()])
+            scores = _scores(model, batch.column(names.index("text")))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(scores >= threshold)],
                                              names=[*names, "quality", "keep"])
 
     fields = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
     return docs.mapInArrow(score, f"{fields}, quality double, keep boolean")
+
+
+def good_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+    """The documents whose quality reaches the threshold, unchanged."""
+    text_at = docs.columns.index("text")
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(_scores(model, batch.column(text_at)) >= threshold))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
+def _scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
+    return np.array([model.score(text or "") for text in texts.to_pylist()])
