@@ -12,19 +12,20 @@ from vitrine.llm.benchmark_leaks import without_leaks
 from vitrine.llm.corpus import read_table
 from vitrine.llm.near_duplicates import keep_one_of_each_group
 from vitrine.llm.shared_lines import remove_shared_lines
-from vitrine.llm.weak_quality import QualityModel, score_quality
-from vitrine.session import join_path, run_folder
+from vitrine.llm.weak_quality import QualityModel, good_documents
+from vitrine.session import apply_settings, join_path, run_folder
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality scorer rejects."""
-    return score_quality(docs, QualityModel.train(docs)).where("keep").select(*docs.columns)
+    apply_settings(spark)
+    return good_documents(docs, QualityModel.train(docs))
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that many sources share, but for their first occurrence; ``n_chars`` follows the text."""
-    cleaned = remove_shared_lines(docs)
-    size = F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    cleaned = remove_shared_lines(docs, removed="_removed")
+    size = F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
