@@ -21,6 +21,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -39,7 +40,7 @@ class ByteBPE:
     ``remembered`` bounds the pieces of text, and the token pairs, that are kept.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = 500_000):
         self.ranks = ranks
         # \s is the White_Space property here; Python's str also counts four control characters
         self.pieces = regex.compile(pattern.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
@@ -108,8 +109,9 @@ class ByteBPE:
     def _encode_new(self, piece: str) -> bytes:
         data = b"".join([i.to_bytes(4, "little") for i in self.encode_piece(piece.encode())])
         if len(piece) <= 64:
-            if len(self.known) >= self.remembered:
-                self.known.clear()
+            if len(self.known) >= self.remembered:  # forget what was met last, so that common pieces stay
+                for last in list(islice(reversed(self.known), self.remembered // 2)):
+                    del self.known[last]
             self.known[piece] = data
         return data
 
