@@ -19,7 +19,7 @@ ITERATIVE = {"product_view_rank_job", "customer_identity_clusters_job", "custome
              "purchase_propensity_model_job", "payment_failure_model_job", "session_similarity_dedupe_job"}
 # Jobs that need Python inside tasks: Unicode NFKC and the heavy-hitter summary.
 PYTHON_ALLOWED = {"search_term_counts_job", "top_search_terms_daily_job", "approx_heavy_search_terms_job",
-                  "search_to_booking_terms_job"}
+                  "search_to_booking_terms_job", "search_catalog_coverage_job"}
 JOBS = sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
               if name.endswith("_job") and not name.startswith("_") and name not in ITERATIVE)
 

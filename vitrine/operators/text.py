@@ -12,13 +12,14 @@ import heapq
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import normalise_terms, search_terms, space_tokens
 from vitrine.functions.times import parse_event_time
 from vitrine.operators.quality import click_event_dedupe
 from vitrine.operators.sequences import top_k_per_group
+from vitrine.operators.skew import join_split
 from vitrine.session import materialize
 
 
@@ -61,6 +62,42 @@ def search_to_booking_terms(events: DataFrame, transactions: DataFrame) -> DataF
                                  F.count_distinct("session_id").alias("sessions")))
 
 
+def search_catalog_coverage(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Every searched phrase (set of distinct terms) with its searches, sessions and matching products.
+
+    A product matches if one listing's name has all terms of the phrase. Phrases
+    of one term are answered by the term's product count. Longer ones are looked
+    up by their rarest term only, and those listings checked for the others, so
+    a term that most names share brings no candidates unless all terms are as
+    common; then its listings are dealt to several tasks.
+    """
+    def distinct_terms(column: str) -> Column:
+        return F.array_sort(F.array_distinct(search_terms(column)))
+
+    phrases = materialize(
+        _search_events(events).select("session_id", distinct_terms("search_keywords").alias("terms"))
+        .where(F.size("terms") > 0).groupBy("terms")
+        .agg(F.count(F.lit(1)).alias("searches"), F.count_distinct("session_id").alias("sessions"))
+        .withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
+    named = materialize(
+        products.where(F.col("productDisplayName").isNotNull())
+        .select("id", distinct_terms("productDisplayName").alias("name_terms")).distinct()
+        .withColumn("term", F.explode("name_terms")), "named-products")
+    known = named.groupBy("term").agg(F.count_distinct("id").alias("known"))
+    known_here = F.struct(F.coalesce("known", F.lit(0)).alias("known"), "term")
+    rarest = materialize(
+        phrases.select("phrase_id", F.explode("terms").alias("term")).join(known, "term", "left")
+        .groupBy("phrase_id").agg(F.min(known_here).alias("least"), F.count(F.lit(1)).alias("size"))
+        .select("phrase_id", "size", "least.*").where(F.col("known") > 0), "rarest-terms")
+    several = rarest.where(F.col("size") > 1).join(phrases, "phrase_id").select("phrase_id", "term", "terms")
+    matching = (join_split(named, several, "term").where(F.size(F.array_except("terms", "name_terms")) == 0)
+                .groupBy("phrase_id").agg(F.count_distinct("id").alias("products")))
+    single = rarest.where(F.col("size") == 1).select("phrase_id", F.col("known").alias("products"))
+    return (phrases.join(matching.unionByName(single), "phrase_id", "left")
+            .select(F.array_join("terms", " ").alias("phrase"), "searches", "sessions",
+                    F.coalesce("products", F.lit(0)).alias("products")))
+
+
 def top_search_terms_daily(events: DataFrame, k: int = 20) -> DataFrame:
     """The k most searched terms per UTC day, by distinct search events, ties by term."""
     searches = (_search_events(events)

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import (gold, graph, joins, models, price_summaries, quality, recommendations, sales, sessions,
-                               silver, text)
+from vitrine.operators import (customers, demand, gold, graph, joins, models, price_summaries, quality,
+                               recommendations, sales, sessions, silver, text)
 from vitrine.plans import layers
 from vitrine.plans.tables import LakeTables
 from vitrine.session import apply_settings, run_folder
@@ -376,6 +376,18 @@ def customer_identity_clusters_job(spark: SparkSession, sf_dir: str) -> DataFram
     return graph.customer_identity_clusters(_src(spark, sf_dir, "shop_customers"))
 
 
+def customer_master_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the master customer table and the booking lines moved to master customers; returns the former."""
+    register, transactions = _src(spark, sf_dir, "shop_customers", "shop_transactions")
+    lake = _lake(spark, "customer-master")
+    lake.write(graph.customer_identity_clusters(register), "silver/customer_person")
+    clusters = lake.read("silver/customer_person")
+    lake.write(customers.lines_by_person(transactions, clusters), "silver/transaction_by_person")
+    lines = lake.read("silver/transaction_by_person")
+    lake.write(customers.customer_master(register, clusters, lines), "gold/customer_master")
+    return lake.read("gold/customer_master")
+
+
 def product_view_rank_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Products ranked by PageRank over the viewed-next graph."""
     return graph.product_view_rank(sessions.viewed_next_pairs(_src(spark, sf_dir, "shop_click_events")))
@@ -439,6 +451,16 @@ def search_to_booking_terms_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return text.search_to_booking_terms(*_src(spark, sf_dir, "shop_click_events", "shop_transactions"))
 
 
+def search_catalog_coverage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many catalogue products match each phrase that shoppers search for."""
+    return text.search_catalog_coverage(*_src(spark, sf_dir, "shop_click_events", "shop_products"))
+
+
+def product_demand_forecast_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Units that each product is expected to sell in each of the coming four weeks."""
+    return demand.product_demand_forecast(*_src(spark, sf_dir, "shop_transactions", "shop_products"))
+
+
 def product_recommendations_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ten products to recommend to each buying customer."""
     return recommendations.product_recommendations(_src(spark, sf_dir, "shop_transactions"))
