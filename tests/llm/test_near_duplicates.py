@@ -80,5 +80,13 @@ def test_links_connect_all_pairs_in_reach(spark, max_bits, block):
     assert {i: got.get(i, i) for i in prints} == _groups(prints, max_bits)
 
 
+def test_a_repeated_row_stays_once(spark):
+    # made-up rows: one given three times, a copy of it under a larger id, one alone, and two without an id
+    rows = [(1, "a b c d e f", "x", 1)] * 3 + [(2, "A b c d e f", "y", 1), (3, "quite another text", "x", 1)]
+    rows += [(None, "no id here at all", "x", 1)] * 2
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r[0] or 0 for r in kept) == [0, 0, 1, 3]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0

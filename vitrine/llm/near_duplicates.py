@@ -194,6 +194,16 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = 4, max_bits: int =
 
 
 def keep_one_of_each_group(docs: DataFrame, words_each: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without those that have a near-duplicate of a smaller doc_id in their group."""
+    """The documents without those that have a near-duplicate of a smaller doc_id in their group.
+
+    A row that the table repeats stays once. Rows with a null doc_id all stay, as
+    they can't be told apart.
+    """
     dropped = near_duplicate_groups(docs, words_each, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_anti")
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates()
+    return once.unionByName(again).select(*docs.columns)
