@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from vitrine.operators import models
 from vitrine.plans import jobs
+from vitrine.schemas import SOURCE_SCHEMAS
 from vitrine.sources.tables import read_source
 
 
@@ -74,3 +77,17 @@ def test_similar_sessions_group_copies_not_strangers(spark):
 def test_similar_sessions_runs_on_the_whole_table(spark, sf0001):
     out = jobs.session_similarity_dedupe_job(spark, sf0001)
     assert out.where("group_size < 2").count() == 0
+
+
+def test_events_after_a_booking_without_a_time_are_no_features(spark):
+    def event(number, name, happened, arrived):  # made up for the test
+        row = {"session_id": "s", "event_id": str(number), "event_name": name, "event_time": happened,
+               "received_at": dt.datetime.fromisoformat(f"2023-01-01T{arrived}:00+00:00")}
+        return tuple(row.get(f.name) for f in SOURCE_SCHEMAS["shop_click_events"])
+
+    events = [event(1, "CLICK", "2023-01-01 10:00:00", "10:00"), event(2, "BOOKING", "N/A", "10:10"),
+              event(3, "CLICK", "2023-01-01 10:20:00", "10:20")]
+    features = models.session_features_before_booking(
+        spark.createDataFrame(events, SOURCE_SCHEMAS["shop_click_events"]),
+        spark.createDataFrame([], SOURCE_SCHEMAS["shop_transactions"])).collect()
+    assert [(r.n_events, r.n_click, r.booked) for r in features] == [(1.0, 1.0, True)]
