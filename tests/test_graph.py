@@ -108,3 +108,15 @@ def test_global_position_is_dense_and_ordered(spark):
     rows = global_position(df, [F.col("score").desc(), F.col("id").asc()], partitions=7).collect()
     ordered = sorted(rows, key=lambda r: (-r.score, r.id))
     assert [r.position for r in ordered] == list(range(1, 1001))
+
+
+def test_pagerank_settles_in_few_rounds(spark):
+    # every node passes its rank on, so that without scaling the total takes over 140 rounds to settle
+    edges = spark.createDataFrame([(i, (i * k + 1) % 50, k) for i in range(50) for k in (2, 3, 7)],
+                                  "from_product long, to_product long, steps long")
+    ranks = {r.node: r.rank for r in graph.pagerank(edges, max_rounds=80).collect()}
+    dense = np.zeros((50, 50))
+    for e in edges.collect():
+        dense[e.to_product, e.from_product] += e.steps / 12
+    want = np.linalg.solve(np.eye(50) - 0.85 * dense, np.full(50, 0.15 / 50))
+    assert max(abs(ranks[i] - want[i]) for i in range(50)) < 1e-10

@@ -109,10 +109,13 @@ def pagerank(edges: DataFrame, src: str = "from_product", dst: str = "to_product
     with in-links. Links are cached hash-partitioned by destination and, while
     the node count is below ``broadcast_nodes``, the state is broadcast: a
     round is then a single stage with no shuffle (above the limit the state is
-    joined by shuffling). Stops when the change of x since the previous
-    check, relative to its total, is below ``tolerance``.
+    joined by shuffling). The total of x would be the last thing to settle, its
+    error shrinking by no more than ``damping`` a round; but it follows from how
+    x is spread, so each check scales x to it. Stops when the change of x since the
+    previous check, relative to its total, is below ``tolerance``.
     """
     spark = edges.sparkSession
+    edges = _checkpoint(edges.select(src, dst, weight))  # read several times below
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = _checkpoint(edges.select(F.col(src).alias("node"))
                         .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
@@ -121,6 +124,7 @@ def pagerank(edges: DataFrame, src: str = "from_product", dst: str = "to_product
              .select(F.col(src).alias("u"), F.col(dst).alias("v"), (F.col(weight) / F.col("_w")).alias("p"))
              .repartition(parts, "v")
              .persist(StorageLevel.MEMORY_AND_DISK))
+    has_links = out_weight.select(F.col(src).alias("node"), F.lit(True).alias("_links"))
     n = nodes.count()
     small = n <= broadcast_nodes
 
@@ -138,6 +142,12 @@ def pagerank(edges: DataFrame, src: str = "from_product", dst: str = "to_product
             x = step(x)
             if round_no % check_every == 0:
                 x = _checkpoint(x)
+                held = x.join(has_links, "node", "left").agg(
+                    F.count(F.lit(1)).alias("nodes"), F.sum("x").alias("all"),
+                    F.coalesce(F.sum(F.when(F.col("_links"), F.col("x"))), F.lit(0.0)).alias("passed_on")).first()
+                # summed over its nodes, x = 1 + d * M x; the n - nodes without in-links pass on 1 each
+                scale = (held.nodes + damping * (n - held.nodes)) / (held["all"] - damping * held.passed_on)
+                x = x.withColumn("x", F.col("x") * F.lit(scale))
                 change = (x.join(last_checked.select("node", F.col("x").alias("_old")), "node", "full")
                           .select(F.sum(F.abs(F.coalesce("x", F.lit(1.0)) - F.coalesce("_old", F.lit(1.0))))
                                   .alias("delta"), F.sum(F.coalesce("x", F.lit(0.0))).alias("total"))
