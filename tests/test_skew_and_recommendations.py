@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 from vitrine.operators import joins, recommendations
 from vitrine.operators.skew import join_split
 from vitrine.plans import jobs
+from vitrine.session import materialize
 from vitrine.sources.tables import read_sources
 
 
@@ -52,3 +53,21 @@ def test_recommendations_with_popular_products_split(spark, sf0001):
     lines, = read_sources(spark, sf0001, "shop_transactions")
     split = recommendations.product_recommendations(lines, rows_per_task=2)
     assert _bag(split) == _bag(recommendations.product_recommendations(lines))
+
+
+def test_recommendations_do_not_pair_out_what_is_common(spark, scratch, monkeypatch):
+    """One customer bought 300 products and one product has 300 buyers: results as in SQL, no table of their pairs."""
+    rows = [(1, p) for p in range(300)] + [(c, 7) for c in range(2, 300)] + [(c, (c * c + i) % 400) for c in range(2, 300) for i in range(3)]
+    lines = spark.createDataFrame(rows, "customer_id long, product_id long")
+    lines.write.parquet(scratch + "/shop_transactions.parquet")
+    stored = []
+
+    def counted(df, label="stage"):
+        table = materialize(df, label)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(recommendations, "materialize", counted)
+    found = recommendations.product_recommendations(lines, rows_per_task=10_000)
+    assert_same_rows(found, recommendations.PRODUCT_RECOMMENDATIONS_SQL, scratch)
+    assert max(stored) < 10_000
