@@ -74,6 +74,25 @@ def test_similar_sessions_group_copies_not_strangers(spark):
     assert got == {"bot1": ("bot1", 3), "bot2": ("bot1", 3), "bot3": ("bot1", 3)}
 
 
+def test_session_shingles_span_hours_and_events_are_moved_once(spark, monkeypatch):
+    # made-up click sessions for the test, with hours of one, two and several events, and one event without a time
+    times = ["09:59", "10:00", "10:10", "11:00", "11:10", "11:20", "11:30", "14:00", None]
+    rows = [(f"{i}", "s", name, t and f"2024-01-01 {t}:00") for i, (name, t) in enumerate(zip("ABCDEFGHI", times))]
+    rows += [("x", "untimed", "A", None)]
+    events = spark.createDataFrame(rows, "event_id string, session_id string, event_name string, event_time string") \
+        .withColumn("received_at", F.current_timestamp())
+    passes = []
+    dedupe = models.click_event_dedupe
+    monkeypatch.setattr(models, "click_event_dedupe", lambda ev: passes.append(1) or dedupe(ev))
+    found = models.session_shingles(events).where("session_id = 's'").collect()
+    assert sorted(r.shingle for r in found if r.shingle) == sorted(
+        ["^>^>A", "^>A>B", "A>B>C", "B>C>D", "C>D>E", "D>E>F", "E>F>G", "F>G>H"])
+    assert sum(r.events for r in found) == 9
+    passes.clear()
+    assert models.similar_sessions(events).collect() == []
+    assert len(passes) == 1
+
+
 def test_similar_sessions_runs_on_the_whole_table(spark, sf0001):
     out = jobs.session_similarity_dedupe_job(spark, sf0001)
     assert out.where("group_size < 2").count() == 0
