@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows
 from vitrine.operators import gold
 from vitrine.plans.refresh import RefreshSettings, refresh
@@ -45,3 +47,16 @@ def test_uncommitted_write_is_invisible(spark, odd, scratch):
     lake.write(read_source(spark, odd, "shop_customers"), "bronze/customers")
     read_source(spark, odd, "shop_products").write.parquet(lake.new_data_dir("bronze/customers"))
     assert lake.read("bronze/customers").columns == read_source(spark, odd, "shop_customers").columns
+
+
+def test_files_are_filled_evenly_without_a_shuffle(spark, scratch):
+    """Shuffled rows are several times larger than columns, and the task of a file takes all of its rows."""
+    lake = LakeTables(spark, scratch)
+    rows = spark.range(0, 400, 1, 10).selectExpr("id", "if(id % 3 = 0, null, concat(' ', id)) AS label")
+    dealt = lake._dealt(rows, 4, lake.new_data_dir("bronze/t"))
+    assert "Exchange" not in dealt._jdf.queryExecution().executedPlan().toString()
+    data = lake.write(rows, "bronze/t", files=4)["data"]
+    per_file = spark.read.parquet(data).groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) == 4 and all(95 <= r["count"] <= 105 for r in per_file)
+    assert set(lake.read("bronze/t").collect()) == set(rows.collect())
+    assert lake.write(rows.where("id < 0"), "bronze/t", files=4) and lake.read("bronze/t").count() == 0
